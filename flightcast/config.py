@@ -23,6 +23,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 WORK_ROOT_CONF = "flightcast.work.root"
@@ -63,13 +64,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return _checkpoint_dir(spark) or local
 
 
-def work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh output folder for one run of ``job`` below the work root.
-
-    The work root is ``flightcast.work.root`` when set, else the checkpoint folder.
-    Each call returns a new sub-folder, so reruns never collide with older output.
-    """
+def work_root(spark: SparkSession) -> str:
+    """``flightcast.work.root`` when set, else the shared checkpoint folder."""
     root = spark.conf.get(WORK_ROOT_CONF, None) or ensure_checkpoint_dir(spark)
     if root.startswith("file:"):
         root = root[len("file:"):]
-    return os.path.join(root, "flightcast-out", job, uuid.uuid4().hex[:12])
+    return root
+
+
+def work_dir(spark: SparkSession, job: str) -> str:
+    """The output folder of ``job`` below the work root.
+
+    The folder is stable, so a rerun of a job replaces its earlier output.
+    """
+    return os.path.join(work_root(spark), "flightcast-out", job)
+
+
+def scratch_dir(spark: SparkSession, job: str) -> str:
+    """A new, unique folder below the work root for one run's intermediate tables."""
+    return os.path.join(work_root(spark), "flightcast-scratch", job, uuid.uuid4().hex[:12])

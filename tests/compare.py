@@ -22,13 +22,15 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(value, digits):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
+    if isinstance(value, bool):
+        return int(value)
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        if value == 0:
-            return 0.0
+        if value.is_integer() and abs(value) < 2 ** 53:
+            return int(value)
         return float(f"{value:.{digits}g}")
     if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
         value = value.tolist()
