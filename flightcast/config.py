@@ -83,3 +83,14 @@ def work_dir(spark: SparkSession, job: str) -> str:
 def scratch_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder below the work root for one run's intermediate tables."""
     return os.path.join(work_root(spark), "flightcast-scratch", job, uuid.uuid4().hex[:12])
+
+
+def materialize(df):
+    """Cut a long lineage: write ``df`` to the shared checkpoint folder and continue from the stored rows.
+
+    Model jobs read their feature rows several times (statistics, fitting,
+    scoring); reading stored rows is cheaper than recomputing the plan, and a lost
+    executor then re-reads the checkpoint instead of recomputing every join.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -31,17 +31,19 @@ def tail_hash(tail: Column) -> Column:
                   F.conv(F.substring(F.md5(F.encode(clean, "UTF-8")), 1, 8), 16, 10).cast("double"))
 
 
-def interaction_columns(date_col: str = "fl_date") -> list[Column]:
-    """Five products of the day number, airport ids and flight number."""
+def interaction_columns(date_col: str = "fl_date", names=None) -> list[Column]:
+    """Products of the day number, airport ids and flight number (all five, or the named ones)."""
     day = date_ordinal(F.col(date_col))
     fl_num, orig, dest = F.col("mkt_carrier_fl_num"), F.col("origin_airport_id"), F.col("dest_airport_id")
-    return [
-        product(day, orig).alias("orig_air_x_date"),
-        product(day, dest).alias("dest_air_x_date"),
-        product(day, fl_num).alias("fl_num_x_date"),
-        product(fl_num, orig).alias("fl_num_x_orig_air"),
-        product(fl_num, dest).alias("fl_num_x_dest_air"),
-    ]
+    products = {
+        "orig_air_x_date": (day, orig),
+        "dest_air_x_date": (day, dest),
+        "fl_num_x_date": (day, fl_num),
+        "fl_num_x_orig_air": (fl_num, orig),
+        "fl_num_x_dest_air": (fl_num, dest),
+    }
+    wanted = products if names is None else [n for n in products if n in set(names)]
+    return [product(*products[n]).alias(n) for n in wanted]
 
 
 def hashed_interaction_columns(date_col: str = "fl_date", taxi_out: str = "taxi_out_7d_by_origin",
