@@ -29,7 +29,6 @@ from flightcast.functions.labels import late_label
 from flightcast.operators import linear, metrics
 from flightcast.operators.boosting import BoostParams, fit_boosted, early_stopped, prepare, validation_r2
 from flightcast.operators.cleaning import impute
-from flightcast.operators.sampling import uniform_hash
 from flightcast.plans.features import (BOOSTED, LABEL, LINEAR, SCHEDULE_KNOWN, TUNED_LINEAR, FeatureSet,
                                        feature_table, with_split_hash)
 from flightcast.schemas import ID_COLUMNS
@@ -158,7 +157,8 @@ def standardized_rows(flights: DataFrame, extra: Sequence[str] = ()) -> DataFram
     return rows.select(*extra, LABEL, *[_zscore(rows, c).alias(c) for c in SCHEDULE_FEATURES])
 
 
-def _zscore(fitted_on: DataFrame, c: str, source: DataFrame | None = None) -> F.Column:
+def _zscore(fitted_on: DataFrame, c: str) -> F.Column:
+    """(x - mean) / population std with statistics of ``fitted_on``; null stays null, std 0 gives 0."""
     mean = fitted_on.select(F.avg(F.col(c).cast("double"))).scalar()
     std = fitted_on.select(F.stddev_pop(F.col(c).cast("double"))).scalar()
     x = F.col(c).cast("double")
@@ -383,7 +383,6 @@ def parameter_sweep(spark: SparkSession, flights: DataFrame, weather: DataFrame,
 
 # --- scoring the schedule -------------------------------------------------------------
 
-PREDICTION_SCHEMA_COLUMNS = [*ID_COLUMNS, "predicted_arr_delay"]
 
 
 def schedule_history(flights: DataFrame, schedule: DataFrame) -> DataFrame:

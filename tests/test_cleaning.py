@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from flightcast.jobs import cleaning
 from flightcast.operators.cleaning import fence_table, impute, remove_outliers
-from flightcast.operators.sampling import exact_sample, split_column
+from flightcast.operators.sampling import split_column
 
 
 def test_fence_example(spark):
