@@ -59,3 +59,9 @@ def page(df: DataFrame, order: Sequence[str], offset: int, limit: int, number_co
     head = df.orderBy(*total_order(order)).limit(offset + limit)
     numbered = head.withColumn(number_col, F.row_number().over(Window.orderBy(*total_order(order))).cast("long"))
     return numbered.where(F.col(number_col) > offset)
+
+
+def sort_by(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Ascending presentation order, nulls last.  A global sort is a range-partitioned
+    shuffle; use it only for output meant to be read in order."""
+    return df.orderBy(*total_order(columns))
