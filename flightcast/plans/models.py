@@ -360,24 +360,30 @@ SWEEP_SCHEMA = StructType([StructField("parameter", StringType()), StructField("
 
 
 def parameter_sweep(spark: SparkSession, flights: DataFrame, weather: DataFrame, holidays: DataFrame,
-                    params: BoostParams = BoostParams()) -> DataFrame:
+                    params: BoostParams = BoostParams(), parallelism: int = 4) -> DataFrame:
     """Validation R² for each one-at-a-time change of depth, row and feature subsampling and learning rate.
 
     Each setting is early-stopped on validation MAE; its R² is read from the same
-    ensemble at the chosen round.  Settings equal to the defaults are fitted once.
+    ensemble at the chosen round.  Settings equal to the defaults are fitted once,
+    and up to ``parallelism`` settings train at the same time (concurrent Spark jobs).
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     prepared, fit_rows, valid = _early_stop_frames(flights, weather, holidays)
-    done: dict[BoostParams, tuple] = {}
+    trials = list(dict.fromkeys(params.with_value(name, value) for name, values in SWEEP for value in values))
+
+    def run(trial: BoostParams):
+        best, _, model = early_stopped(fit_rows, valid, LABEL, trial, with_model=True)
+        return trial, (validation_r2(model, valid, LABEL, best), best)
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        done = dict(pool.map(run, trials))
+    prepared.unpersist()
     out = []
     for name, values in SWEEP:
         for value in values:
-            trial = params.with_value(name, value)
-            if trial not in done:
-                best, _, model = early_stopped(fit_rows, valid, LABEL, trial, with_model=True)
-                done[trial] = (validation_r2(model, valid, LABEL, best), best)
-            r2, best = done[trial]
+            r2, best = done[params.with_value(name, value)]
             out.append((name, float(value), r2, best))
-    prepared.unpersist()
     return spark.createDataFrame(out, SWEEP_SCHEMA)
 
 
