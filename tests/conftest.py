@@ -9,6 +9,7 @@ from flightcast.config import build_session
 
 
 def data_root() -> str:
+    """The folder holding the sf0.001, sf0.01 and sf0.1 tables (and the small odd copy)."""
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -19,19 +20,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-@pytest.fixture(scope="session")
-def sf001():
-    return os.path.join(data_root(), "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def tiny():
-    return os.path.join(data_root(), "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def odd():
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
