@@ -94,3 +94,23 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def list_folder(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+    """(name, is_folder) for each entry of ``path`` on any filesystem Spark can reach; empty if missing."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [(st.getPath().getName(), st.isDirectory()) for st in fs.listStatus(hpath)]
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file (not a folder or a pattern) on a filesystem Spark can reach."""
+    if any(ch in path for ch in "*?["):
+        return False
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())

@@ -17,6 +17,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightcast.config import list_folder
 from flightcast.schemas import EXTRACT_COLUMNS, FLIGHTS
 from pyspark.sql.types import StructType
 
@@ -59,18 +60,26 @@ def month_starts(start: dt.date, end: dt.date) -> list[dt.date]:
     return months
 
 
-def _committed_months(path: str) -> set[str]:
-    if not os.path.isdir(path):
-        return set()
-    return {name.split("=", 1)[1] for name in os.listdir(path)
-            if name.startswith("month=") and os.listdir(os.path.join(path, name))}
+def _committed_months(spark: SparkSession, path: str) -> set[str]:
+    """Months whose folder holds files: a month folder appears only when its write commits."""
+    done = set()
+    for name, is_folder in list_folder(spark, path):
+        if is_folder and name.startswith("month="):
+            if any(not n.startswith((".", "_")) for n, _ in list_folder(spark, f"{path}/{name}")):
+                done.add(name.split("=", 1)[1])
+    return done
 
 
 def write_extract(flights: DataFrame, path: str, date_from: str, date_till: str, carrier: str = "%",
                   resume: bool = False, months_per_write: int = 1) -> None:
-    """Write the extract as headered CSV below ``path``, one atomic write per group of months."""
+    """Write the extract as headered CSV below ``path``, one atomic write per group of months.
+
+    A fresh run replaces the whole earlier extract with its first write (Spark's
+    overwrite mode) and adds the later month groups beside it; ``resume=True``
+    keeps committed months and writes only the missing ones.
+    """
     start, end = validate_range(date_from, date_till)
-    done = _committed_months(path) if resume else set()
+    done = _committed_months(flights.sparkSession, path) if resume else set()
     months = [m for m in month_starts(start, end) if m.strftime("%Y-%m") not in done]
     rows = select_extract(flights, date_from, date_till, carrier)
     for i in range(0, len(months), months_per_write):
@@ -79,9 +88,11 @@ def write_extract(flights: DataFrame, path: str, date_from: str, date_till: str,
         last = group[-1]
         hi = min(dt.date(last.year + (last.month // 12), last.month % 12 + 1, 1), end)
         chunk = rows.where((F.col("fl_date") >= F.lit(lo)) & (F.col("fl_date") < F.lit(hi)))
+        replace_all = i == 0 and not resume
         (chunk.withColumn("month", F.date_format("fl_date", "yyyy-MM"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True)
-         .option("nullValue", CSV_NULL)
+         .write.mode("overwrite")
+         .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
+         .option("header", True).option("nullValue", CSV_NULL)
          .partitionBy("month").csv(path))
 
 

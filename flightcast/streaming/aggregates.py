@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flightcast.config import is_file
 from flightcast.operators.enrich import WEATHER_KEY, WEATHER_VALUES
 from flightcast.sources.weather_service import parse_responses
 
@@ -66,6 +67,6 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
     from its folder with a name filter.
     """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isfile(path):
+    if is_file(spark, path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)

@@ -34,6 +34,9 @@ def test_adjacent_ranges_combine_and_reruns_replace(spark):
     extract.write_extract(f, out, "2019-01-01", "2019-03-01")
     extract.write_extract(f, out, "2019-01-01", "2019-03-01", resume=True)
     assert _rows(extract.read_extract(spark, out)) == whole
+    # A rerun over another range replaces the earlier months instead of keeping them.
+    extract.write_extract(f, out, "2019-02-01", "2019-03-01")
+    assert _rows(extract.read_extract(spark, out)) == _rows(extract.select_extract(f, "2019-02-01", "2019-03-01"))
 
 
 def test_carrier_pattern_is_like(spark):
