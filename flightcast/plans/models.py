@@ -111,7 +111,7 @@ def baseline_model(spark: SparkSession, flights: DataFrame, out: str) -> DataFra
         "crs_arr_time", "crs_elapsed_time", "distance", LABEL)
     train_share = 0.8
     rows = materialize(rows)
-    rows = materialize(impute(rows, [LABEL, "crs_elapsed_time"], fitted_on=rows.where(_is_train(train_share))))
+    rows = impute(rows, [LABEL, "crs_elapsed_time"], fitted_on=rows.where(_is_train(train_share)))
     rows = rows.na.drop(subset=[LABEL, *BASELINE_FEATURES])
     result = fit_and_score_ols(rows, BASELINE_FEATURES, LABEL, train_share, out)
     return _summary(spark, result, METRIC_SCHEMA, os.path.join(out, "metrics"))
@@ -121,7 +121,7 @@ def _labelled(flights: DataFrame, weather: DataFrame, holidays: DataFrame, featu
               train_share: float) -> DataFrame:
     """Feature rows with the label's nulls filled by the trimmed mean of the training rows."""
     rows = materialize(feature_table(flights, weather, holidays, features))
-    return materialize(impute(rows, [LABEL], fitted_on=rows.where(_is_train(train_share))))
+    return impute(rows, [LABEL], fitted_on=rows.where(_is_train(train_share)))
 
 
 def linear_model(spark: SparkSession, flights: DataFrame, weather: DataFrame, out: str) -> DataFrame:
@@ -401,7 +401,7 @@ def train_schedule_model(flights: DataFrame, schedule: DataFrame, holidays: Data
     """Fit the week-ahead model on all past flights; return it with the schedule's feature rows."""
     history = with_split_hash(schedule_history(flights, schedule))
     past = materialize(feature_table(with_split_hash(flights), None, holidays, SCHEDULE_KNOWN, history=history))
-    past = materialize(impute(past, [LABEL]).where(F.col(LABEL).isNotNull()))
+    past = impute(past, [LABEL]).where(F.col(LABEL).isNotNull())
     cols = SCHEDULE_KNOWN.columns()
     model, _, _ = fit_boosted(past, cols, LABEL, params, EARLY_STOP_VALID_SHARE, train_limit=1.0)
     model.write().overwrite().save(os.path.join(out, "model"))
