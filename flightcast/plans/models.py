@@ -154,15 +154,26 @@ def standardized_rows(flights: DataFrame, extra: Sequence[str] = ()) -> DataFram
     rows = flights.select(*extra, LABEL, "crs_elapsed_time", "distance", "crs_dep_time",
                           date_ordinal(F.col("fl_date")).alias("fl_date_ordinal")).na.drop(
         subset=[LABEL, *SCHEDULE_FEATURES])
-    return rows.select(*extra, LABEL, *[_zscore(rows, c).alias(c) for c in SCHEDULE_FEATURES])
+    return rows.select(*extra, LABEL, *zscores(rows, SCHEDULE_FEATURES))
 
 
-def _zscore(fitted_on: DataFrame, c: str) -> F.Column:
-    """(x - mean) / population std with statistics of ``fitted_on``; null stays null, std 0 gives 0."""
-    mean = fitted_on.select(F.avg(F.col(c).cast("double"))).scalar()
-    std = fitted_on.select(F.stddev_pop(F.col(c).cast("double"))).scalar()
-    x = F.col(c).cast("double")
-    return F.when(x.isNull(), F.lit(None)).when(std == 0, F.lit(0.0)).otherwise((x - mean) / std)
+def zscores(fitted_on: DataFrame, columns: Sequence[str]) -> list[F.Column]:
+    """(x - mean) / population std per column, with statistics of ``fitted_on`` from one aggregate.
+
+    The statistics are two numbers per column; null stays null and a column with
+    std 0 scales to 0.
+    """
+    stats = fitted_on.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(columns)],
+                          *[F.stddev_pop(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(columns)]).first()
+    out = []
+    for i, c in enumerate(columns):
+        mean, std = stats[f"m{i}"], stats[f"s{i}"]
+        x = F.col(c).cast("double")
+        if mean is None or not std:
+            out.append(F.when(x.isNotNull(), F.lit(0.0)).alias(c))
+        else:
+            out.append(((x - F.lit(mean)) / F.lit(std)).alias(c))
+    return out
 
 
 TERM_SCHEMA = StructType([StructField("term", StringType()), StructField("coefficient", DoubleType()),
@@ -251,7 +262,7 @@ def tuned_linear_model(spark: SparkSession, flights: DataFrame, weather: DataFra
     cols = TUNED_LINEAR.columns()
     rows = rows.na.drop(subset=[LABEL, *cols])
     train = rows.where(_is_train(share))
-    scaled = rows.select("split_u", LABEL, *[_zscore(train, c).alias(c) for c in cols])
+    scaled = rows.select("split_u", LABEL, *zscores(train, cols))
     scaled = scaled.withColumn("fold", F.floor(F.col("split_u") / F.lit(share) * GRID_FOLDS).cast("int"))
     train_rows = scaled.where(_is_train(share))
     test_rows = linear.spread(scaled.where(~_is_train(share))).cache()
