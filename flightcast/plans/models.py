@@ -78,23 +78,20 @@ def ols_pipeline(features: Sequence[str], label: str, scale: bool = True) -> Pip
     return Pipeline(stages=stages)
 
 
-def _r2(df: DataFrame, label: str) -> tuple[int, float | None]:
-    row = metrics.regression_metrics(df, label, "prediction").first()
-    return row["n"], row["r2"]
-
-
 def fit_and_score_ols(rows: DataFrame, features: Sequence[str], label: str, train_share: float,
                       out: str) -> dict:
     """Split, fit least squares on training rows, score both sides; writes split, model and metrics."""
     rows = rows.withColumn("split", F.when(_is_train(train_share), "train").otherwise("test"))
     _write(rows.select(*[c for c in ID_COLUMNS if c in rows.columns], "split_u", "split"),
            os.path.join(out, "split"))
-    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+    train = rows.where("split = 'train'")
     model = ols_pipeline(features, label).fit(train)
     model.write().overwrite().save(os.path.join(out, "model"))
-    n_train, r2_train = _r2(model.transform(train), label)
-    n_test, r2_test = _r2(model.transform(test), label)
-    return {"n_train": n_train, "n_test": n_test, "r2_test": r2_test, "r2_train": r2_train}
+    scores = {r["split"]: r for r in metrics.regression_metrics(model.transform(rows), label, "prediction",
+                                                                by=["split"]).collect()}
+    tr, te = scores.get("train"), scores.get("test")
+    return {"n_train": tr["n"] if tr else 0, "n_test": te["n"] if te else 0,
+            "r2_test": te["r2"] if te else None, "r2_train": tr["r2"] if tr else None}
 
 
 METRIC_SCHEMA = StructType([StructField("n_train", LongType()), StructField("n_test", LongType()),
