@@ -11,6 +11,7 @@ D = dt.date
 
 
 def _flight(airport, day, delay):
+    # Flight rows made up for the test: only the columns the aggregation reads are set.
     row = {f.name: None for f in FLIGHTS.fields}
     row.update(origin_airport_id=airport, fl_date=day, dep_delay=delay)
     return tuple(row[f.name] for f in FLIGHTS.fields)
