@@ -37,19 +37,20 @@ WHERE city_name IS NOT NULL
 """
 
 
-def ingest_weather_clean(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _clean_weather(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(clean daily weather, conflicting city-days) of the folder's weather table."""
     return enrich.clean_weather(read_table(spark, folder, "weather"))
 
 
 def weather_features(spark: SparkSession, folder: str) -> DataFrame:
     """Ratio, condition tokens and condition flags of every clean city-day."""
-    clean, _ = ingest_weather_clean(spark, folder)
+    clean, _ = _clean_weather(spark, folder)
     return enrich.weather_features(clean)
 
 
 def join_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Each flight with the origin and destination city weather of its day."""
-    clean, _ = ingest_weather_clean(spark, folder)
+    clean, _ = _clean_weather(spark, folder)
     f = read_table(spark, folder, "flights").select(*ID_COLUMNS, "origin_city_name", "dest_city_name")
     out = enrich.join_weather(f, clean)
     cols = [f"{s}_{c}" for s in ("origin", "dest") for c in
@@ -97,7 +98,7 @@ FROM flights f LEFT JOIN h ON f.fl_date = h.holiday_date
 
 def delay_by_weather_condition(spark: SparkSession, folder: str) -> DataFrame:
     """Arrival-delay count, mean and late share by the origin city's weather condition of the flight day."""
-    clean, _ = ingest_weather_clean(spark, folder)
+    clean, _ = _clean_weather(spark, folder)
     f = read_table(spark, folder, "flights").where(F.col("arr_delay").isNotNull()) \
         .select("fl_date", "origin_city_name", "arr_delay")
     joined = f.join(clean.select(F.col("fl_date").alias("_d"), F.col("city_name").alias("_c"), "conditions"),
@@ -142,7 +143,7 @@ def weather_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Clean daily weather merged with the newest usable answer per city-day."""
-    clean, _ = ingest_weather_clean(spark, folder)
+    clean, _ = _clean_weather(spark, folder)
     merged = ws.upsert_weather(clean, weather_parse(spark, folder))
     out = os.path.join(work_dir(spark, "weather_upsert"), "weather")
     merged.write.mode("overwrite").parquet(out)
