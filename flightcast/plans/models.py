@@ -189,6 +189,7 @@ def penalized_terms(spark: SparkSession, flights: DataFrame, spec: linear.Linear
 
 
 def grid_specs(folds: int | None) -> list[tuple[str, float, str, linear.LinearSpec]]:
+    """(penalty, alpha, loss, spec) for every grid candidate and held-out fold (or once without folds)."""
     out = []
     for penalty in GRID_PENALTIES:
         for alpha in GRID_ALPHAS:
