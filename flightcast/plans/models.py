@@ -154,6 +154,16 @@ def standardized_rows(flights: DataFrame, extra: Sequence[str] = ()) -> DataFram
     return rows.select(*extra, LABEL, *zscores(rows, SCHEDULE_FEATURES))
 
 
+def scaling_stats(fitted_on: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per column with the mean and population std that :func:`zscores` applies."""
+    stats = fitted_on.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(columns)],
+                          *[F.stddev_pop(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(columns)]).first()
+    schema = StructType([StructField("feature", StringType()), StructField("mean", DoubleType()),
+                         StructField("std", DoubleType())])
+    return fitted_on.sparkSession.createDataFrame(
+        [(c, stats[f"m{i}"], stats[f"s{i}"]) for i, c in enumerate(columns)], schema)
+
+
 def zscores(fitted_on: DataFrame, columns: Sequence[str]) -> list[F.Column]:
     """(x - mean) / population std per column, with statistics of ``fitted_on`` from one aggregate.
 
@@ -265,6 +275,8 @@ def tuned_linear_model(spark: SparkSession, flights: DataFrame, weather: DataFra
     train_rows = scaled.where(_is_train(share))
     test_rows = linear.spread(scaled.where(~_is_train(share))).cache()
     grid_df, best, theta = grid_search_rows(spark, train_rows, cols, out)
+    # The saved model: refit coefficients (written by the grid search) plus the scaling they expect.
+    _write(scaling_stats(train, cols), os.path.join(out, "scaling"))
     spec = linear.LinearSpec(best[2], best[1], linear.PENALTY_L1_SHARE[best[0]], GRID_EPSILON, None)
     test_score = linear.score_linear(test_rows, cols, LABEL, [spec], theta)[0]
     n_train = train_rows.count()
