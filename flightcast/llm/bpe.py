@@ -11,9 +11,10 @@ from __future__ import annotations
 import json
 import re
 from functools import cached_property
+from operator import add
 
-import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
@@ -21,7 +22,7 @@ from tokenizers import Tokenizer, models
 from flightcast.llm.words import WHITE_SPACE
 
 # Entries that a worker keeps before it starts afresh; a bound on memory that never changes a result.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 300_000
 
 
 class BoundaryEncoder:
@@ -35,7 +36,12 @@ class BoundaryEncoder:
         self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.names = {i: name for name, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
         self.kept: dict[str, tuple[bytes, str]] = {}
+        self.kept_words: dict[str, tuple[bytes, str]] = {}
         self._spec = spec["model"]
+        self._normalizing = [step["type"] for step in (spec["normalizer"] or {}).get("normalizers", [])]
+        steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+        removed = [s for s in steps if s["type"] == "Split" and s["behavior"] == "Removed" and s["invert"]]
+        self._splitting = removed if [s["type"] for s in steps] == ["Split", "ByteLevel"] else []
         self._suffix = self._spec.get("end_of_word_suffix") or ""
         unsupported = [k for k in ("dropout", "unk_token", "continuing_subword_prefix") if self._spec.get(k)]
         if self._spec["type"] != "BPE" or unsupported or spec.get("decoder") or spec.get("post_processor"):
@@ -55,19 +61,42 @@ class BoundaryEncoder:
 
     def fragments(self, word: str) -> list[str]:
         """``word`` cut between all characters that no token holds side by side."""
+        if self.joined_pairs.issuperset(map(add, word, word[1:])):
+            return [word]
         cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.joined_pairs]
         return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
 
+    def _word(self, word: str) -> tuple[bytes, str]:
+        *inner, last = self.fragments(word)
+        tokens = [token for fragment in inner for token in self.inner_model.tokenize(fragment)]
+        ids = [token.id for token in (*tokens, *self.tokenizer.model.tokenize(last))]
+        return b"".join([i.to_bytes(4, "little") for i in ids]), " ".join([self.names[i] for i in ids])
+
+    @cached_property
+    def _plain_words(self) -> re.Pattern | None:
+        """The vocabulary's splitting rule, for printable ASCII, which normalizing merely lower-cases."""
+        steps = self._normalizing == ["NFC", "Replace", "Lowercase"] and self._splitting
+        return regex.compile(steps[0]["pattern"]["Regex"]) if steps else None
+
+    def _words(self, piece: str) -> list[str]:
+        if self._plain_words and piece.isascii() and piece.isprintable():
+            return self._plain_words.findall(piece.lower())
+        normal = self.tokenizer.normalizer.normalize_str(piece)
+        return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
     def _piece(self, piece: str) -> tuple[bytes, str]:
         """Little-endian ids and decoded text of one piece without white space."""
-        normal = self.tokenizer.normalizer.normalize_str(piece)
-        ids: list[int] = []
-        for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal):
-            *inner, last = self.fragments(word)
-            for fragment in inner:
-                ids += [token.id for token in self.inner_model.tokenize(fragment)]
-            ids += [token.id for token in self.tokenizer.model.tokenize(last)]
-        return np.array(ids, "<u4").tobytes(), " ".join([self.names[i] for i in ids])
+        kept, encoded = self.kept_words, []
+        for word in self._words(piece):
+            found = kept.get(word)
+            if found is None:
+                if len(kept) >= KEPT_PIECES:
+                    kept.clear()
+                found = kept[word] = self._word(word)
+            encoded.append(found)
+        if len(encoded) == 1:
+            return encoded[0]
+        return b"".join([ids for ids, _ in encoded]), " ".join([decoded for _, decoded in encoded])
 
     @cached_property
     def _special_pattern(self) -> re.Pattern | None:
