@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightcast.llm import bpe, personal_data, secrets, spans
+from flightcast.llm import bpe, line_dedup, mixing, passage_dedup, personal_data, secrets, spans
+from flightcast.llm.storage import stored
+from flightcast.llm.words import word_count
 from flightcast.sources.tables import table_path
 
 
@@ -45,3 +47,45 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = bpe.with_tokens(read(spark, folder, "documents").select("doc_id", "text"), tokenizer_definition())
     return docs.select("doc_id", (F.length("tokens.ids") / 4).cast("bigint").alias("n_tokens"),
                        F.sha2("tokens.ids", 256).alias("ids_sha256"), F.sha2("tokens.decoded", 256).alias("decoded_sha256"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: words, words removed because an earlier document holds their passage, digest of the rest."""
+    docs = passage_dedup.without_repeated_passages(read(spark, folder, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", F.col("passages.words").alias("n_words"), F.col("passages.removed").alias("n_removed"),
+                       F.sha2("passages.kept", 256).alias("kept_sha256"))
+
+
+def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: lines, lines dropped because an earlier document holds them, digest of the rest."""
+    docs = line_dedup.without_repeated_lines(read(spark, folder, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", F.col("lines.total").alias("n_lines"), F.col("lines.dropped").alias("n_dropped"),
+                       F.sha2("lines.kept", 256).alias("kept_sha256"))
+
+
+def source_targets(docs: DataFrame, share: float = 1.5, weights: tuple[int, ...] = (3, 1, 2),
+                   max_copies: int = 2) -> list[tuple[str | None, int, float]]:
+    """(source, size, target) of every source of stored ``docs``, by name, null last.
+
+    The sources share ``share`` times all words by repeating ``weights``; no target is above ``max_copies`` times
+    the source's size.
+    """
+    sizes = docs.groupBy("source").agg(F.sum("size")).orderBy(F.asc_nulls_last("source")).collect()
+    sizes = {source: size for source, size in sizes}
+    shares = mixing.capped_shares(sizes, {s: weights[i % len(weights)] for i, s in enumerate(sizes)},
+                                  share * sum(sizes.values()), max_copies)
+    return [(source, size, shares[source]) for source, size in sizes.items()]
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its size, its source's size and target, and the words that the mixture takes of it."""
+    docs = read(spark, folder, "documents").select(
+        "doc_id", "source", F.array("source").alias("sources"), word_count("text").alias("size"))
+    docs = stored(docs, "document-sizes")
+    targets = source_targets(docs)
+    plan = mixing.mixture_plan(docs, {source: target for source, _, target in targets})
+    table = spark.createDataFrame(targets, "name string, source_size bigint, target double")
+    table = F.broadcast(table) if len(targets) <= mixing.BROADCAST_PATTERNS else table
+    mixed = mixing.with_copies(docs, plan).join(table, F.col("source").eqNullSafe(F.col("name")), "left")
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
+                        "source", "copies")

@@ -11,6 +11,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 # Texts are hashed in slices of about this many bytes, so that the numpy arrays stay small.
@@ -110,3 +112,9 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
         hashes.append(_range_hashes(table[part], starts, ends))
         counts.append(np.diff(np.searchsorted(starts, own)))
     return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
+
+
+@F.arrow_udf(LongType())
+def word_count(texts: pa.Array) -> pa.Array:
+    """Column function: number of words of each text, 0 for null."""
+    return pa.array(word_counts(texts), pa.int64())
