@@ -123,11 +123,9 @@ def mixture_plan(docs: DataFrame, targets: Mapping[str | None, float], doc_id: s
     sums = [(r["pattern"], r["size"], r["n"]) for r in sums if r["pattern"] is not None]
     words = route({tuple(json.loads(p)): n_words for p, n_words, _ in sums}, targets, max_copies)
     buckets = 1 + max((n for *_, n in sums), default=0) // BUCKET_DOCS
-    quotas = []
-    for pattern, n_words, _ in sums:
-        whole, left = divmod(words[tuple(json.loads(pattern))], max(1, n_words))
-        quotas.append((pattern, whole, left))
-    quotas = _sized_broadcast(spark.createDataFrame(quotas, "pattern string, whole int, left bigint"), len(quotas))
+    quotas_of = [(p, *divmod(words[tuple(json.loads(p))], max(1, n_words))) for p, n_words, _ in sums]
+    quotas = spark.createDataFrame(quotas_of, "pattern string, whole int, left bigint")
+    quotas = _sized_broadcast(quotas, len(quotas_of))
 
     rows = rows.withColumn("bucket", F.pmod("place", F.lit(buckets)))
     filled = rows.groupBy("pattern", "bucket").agg(F.sum("size").alias("size")).withColumn(
@@ -135,11 +133,12 @@ def mixture_plan(docs: DataFrame, targets: Mapping[str | None, float], doc_id: s
     last = filled.join(quotas, "pattern").where("before <= left and left < before + size").select(
         "pattern", "bucket", (F.col("left") - F.col("before")).alias("left"))
     last = last.groupBy("pattern").agg(F.min("bucket").alias("bucket"), F.min_by("left", "bucket").alias("left"))
-    fitting = (rows.join(_sized_broadcast(last, len(sums)), ["pattern", "bucket"])
+    fitting = (rows.join(_sized_broadcast(last, len(quotas_of)), ["pattern", "bucket"])
                .groupBy("pattern", "place").agg(F.sum("size").alias("size"), F.first("left").alias("left"))
                .groupBy("pattern").applyInPandas(_fill, "pattern string, taken array<bigint>"))
-    return (quotas.join(last.select("pattern", "bucket"), "pattern", "left").join(fitting, "pattern", "left")
-            .select("pattern", "whole", "bucket", "taken", F.lit(buckets).alias("buckets"), F.lit(seed).alias("seed")))
+    plan = quotas.join(last.select("pattern", "bucket"), "pattern", "left").join(fitting, "pattern", "left")
+    plan = plan.select("pattern", "whole", "bucket", "taken", F.lit(buckets).alias("buckets"), F.lit(seed).alias("seed"))
+    return _sized_broadcast(plan, len(quotas_of))
 
 
 def _sized_broadcast(df: DataFrame, rows: int) -> DataFrame:
