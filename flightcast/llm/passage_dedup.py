@@ -20,10 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightcast.llm.storage import from_row, partitions_for_text, with_row
-from flightcast.llm.words import rolling_hashes, word_hashes
+from flightcast.llm.words import batch_slices, rolling_hashes, word_hashes
 
 ANCHOR_WORDS = 8
 CHARS_PER_PARTITION = 48_000_000
+# Texts whose common windows are settled together before the shuffle; a task needs about 20 times this memory.
+SETTLED_BYTES = 8_000_000
 # One row per run of windows: their hashes, or none where [start, end) is already known to repeat.
 RUNS_TYPE = "anchor bigint, doc bigint, content bigint, start bigint, end bigint, windows binary"
 REPEATS_TYPE = "doc bigint, content bigint, start bigint, end bigint"
@@ -134,7 +136,8 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _batch_runs(batch, width)
+            for part in batch_slices(batch, "text", SETTLED_BYTES):
+                yield _batch_runs(part, width)
 
     def repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _partition_repeats(batches, width)

@@ -79,10 +79,16 @@ def _word_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return np.flatnonzero(inside[1:-1] & ~before), np.flatnonzero(inside[1:-1] & ~after) + 1
 
 
-def _slices(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+def batch_slices(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices with about ``size`` bytes of text in ``column``, or one longer text, each."""
+    for start, end in _slices(text_bytes(batch.column(column))[1], size):
+        yield batch.slice(start, end - start)
+
+
+def _slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     start, n = 0, len(offsets) - 1
     while start < n:
-        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1)
+        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
         yield start, min(end, n)
         start = min(end, n)
 
