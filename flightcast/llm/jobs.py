@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightcast.llm import bpe, line_dedup, mixing, passage_dedup, personal_data, secrets, spans
+from flightcast.llm import bpe, line_dedup, minhash_dedup, mixing, passage_dedup, personal_data, secrets, spans
 from flightcast.llm.storage import stored
 from flightcast.llm.words import word_count
 from flightcast.sources.tables import table_path
@@ -89,3 +89,10 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mixing.with_copies(docs, plan).join(table, F.col("source").eqNullSafe(F.col("name")), "left")
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
                         "source", "copies")
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: number of shingles, smallest document that it is linked to, and whether it is that one."""
+    found = minhash_dedup.near_duplicates(read(spark, folder, "documents").select("doc_id", "text"))
+    return found.select(F.col("doc").alias("doc_id"), F.col("size").alias("n_shingles"),
+                        F.col("component").alias("component_id"), (F.col("doc") == F.col("component")).alias("kept"))
