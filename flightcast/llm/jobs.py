@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightcast.llm import bpe, line_dedup, minhash_dedup, mixing, passage_dedup, personal_data, secrets, spans
+from flightcast.llm import (bpe, line_dedup, minhash_dedup, mixing, passage_dedup, personal_data, secrets, spans,
+                            topk_search, toxicity, vector_dedup)
 from flightcast.llm.storage import stored
+from flightcast.llm.vectors import usable_vectors
 from flightcast.llm.words import word_count
 from flightcast.sources.tables import table_path
 
@@ -96,3 +98,32 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     found = minhash_dedup.near_duplicates(read(spark, folder, "documents").select("doc_id", "text"))
     return found.select(F.col("doc").alias("doc_id"), F.col("size").alias("n_shingles"),
                         F.col("component").alias("component_id"), (F.col("doc") == F.col("component")).alias("kept"))
+
+
+def group_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: number of vectors linked to it, smallest vector that it reaches, and whether it is that one."""
+    found = vector_dedup.linked_vectors(read(spark, folder, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), F.col("links").alias("n_links"),
+                        F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document's label is kept from training."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: toxicity from 0 to 1, the decision at 0.3, and the nearest labelled examples."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, read(spark, folder, "labels").where(~held_out()))
+    scored = toxicity.with_toxicity(docs, model)
+    return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity.score").alias("score"),
+                         (F.col("toxicity.score") >= 0.3).cast("int").alias("predicted"),
+                         F.col("toxicity.evidence").alias("evidence"))
+
+
+def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 best matches by integer inner product of every vector whose id is divisible by 100."""
+    vectors = usable_vectors(read(spark, folder, "embeddings"), "vec_id", "embedding").select(
+        F.col("id").alias("vec_id"), F.transform("vector", lambda x: F.floor(x * 1024)).alias("embedding"))
+    return topk_search.best_matches(vectors, vectors.where("vec_id % 100 = 0"), k=10)
