@@ -93,11 +93,11 @@ class NearestExamples:
 
 
 def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
-        max_examples: int = 12_000, least_rate: float = 0.6) -> NearestExamples:
+        max_examples: int = 12_000, least_rate: float = 0.7) -> NearestExamples:
     """Build the index from at most ``max_examples`` rows of ``labels``, drawn by a hash of their ids.
 
-    A term is informative if at least 3 examples hold it and the share of toxic ones among them, drawn towards the
-    overall share as by 10 further examples, is ``least_rate`` or more.  Its document frequency counts all ``docs``.
+    A term is informative if the share of toxic ones among the examples that hold it is at least ``least_rate`` at the
+    lower end of its 95% confidence interval.  Its document frequency counts all ``docs``.
     Rows without an id or label are left out; with no usable labels every text gets the same low score.
     """
     own = labels.where(F.col(doc_id).isNotNull() & F.col(label).isNotNull()).groupBy(
@@ -110,11 +110,11 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
 
     texts = docs.select(F.col(doc_id).alias("example"), F.col(text).alias("text"))
     examples = stored(texts.join(own, "example").select("example", "toxic", counts("text").alias("counts")), "examples")
-    n, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     entries = examples.select("example", "toxic", F.explode("counts").alias("term", "count"))
-    rate = (F.sum("toxic") + 10 * toxic / max(n, 1)) / (F.count("*") + 10)
-    informative = entries.groupBy("term").agg(F.count("*").alias("n"), rate.alias("rate"))
-    terms = {row["term"] for row in informative.where((F.col("n") >= 3) & (F.col("rate") >= least_rate)).collect()}
+    n, toxic = F.count("*"), F.sum("toxic")
+    rate = (toxic + 2 - 2 * F.sqrt(toxic * (n - toxic) / n + 1)) / (n + 4)  # Wilson's interval at two deviations
+    terms = {row["term"] for row in entries.groupBy("term").agg(rate.alias("rate")).where(F.col("rate") >= least_rate)
+             .select("term").collect()}
 
     @F.arrow_udf("array<string>")
     def present(column: pa.Array) -> pa.Array:
