@@ -7,7 +7,7 @@ shingle sets.
 
 Documents with equal shingle sets count as one from the start.  In each band bucket every document is first compared
 with the smallest one.  Only where a bucket still holds several components are documents outside the smallest one's
-component compared with all others, in blocks.
+component compared with all others, in blocks, until one link to each other component is confirmed.
 """
 
 from __future__ import annotations
@@ -27,9 +27,9 @@ from flightcast.llm.words import batch_slices, mix, rolling_hashes, word_hashes
 REGISTERS = 128
 BAND = 4
 MANTISSA = 10
-HASHED_BYTES = 8_000_000
+HASHED_BYTES = 4_000_000
 # Documents of a bucket's main component that meet its other documents in one task.
-BLOCK_DOCS = 5000
+BLOCK_DOCS = 2000
 # Tables of ids are broadcast up to this many rows, about 50 MB.
 BROADCAST_IDS = 2_000_000
 
@@ -117,46 +117,63 @@ def _sketch_batches(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[p
                 names=["doc", "size", "high", "low", "sketch", "bands"])
 
 
-def _outside_pairs(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """Pairs of different components in each bucket block whose sketches do not rule the threshold out."""
+def similar(a: np.ndarray, b: np.ndarray, threshold: float) -> bool:
+    """Whether two sets of distinct hashes have a Jaccard similarity of at least ``threshold``."""
+    if min(len(a), len(b)) < threshold * max(len(a), len(b)):
+        return False
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return common >= threshold * (len(a) + len(b) - common)
+
+
+def _outside_links(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """For each document outside a block's main component, one confirmed link to each other component.
+
+    Sketches rule most pairs out; a pair is looked at only in the first band that it shares.
+    """
     for table in whole_groups(batches, "block"):
-        keys, docs, parts, sizes = (table[c].to_numpy() for c in ("block", "doc", "component", "size"))
-        main = table["main"].to_numpy()
+        keys, docs, parts, sizes, band = (table[c].to_numpy() for c in ("block", "doc", "component", "size", "number"))
+        main, sets = table["main"].to_numpy(), table["set"]
         registers = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
-        borders, found = group_borders(keys), [np.zeros((0, 2), np.int64)]
+        packed, borders, found = registers.view(np.uint64), group_borders(keys), []
         for start, end in zip(borders[:-1], borders[1:]):
             group = slice(start, end)
             for i in start + np.flatnonzero(~main[group]):
-                near = estimate(registers[group], registers[i]) >= least_estimate(sizes[group], sizes[i], threshold)
-                others = docs[group][near & (parts[group] != parts[i])]
-                found.append(np.column_stack([np.maximum(others, docs[i]), np.minimum(others, docs[i])]))
-        pairs = np.unique(np.concatenate(found), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, threshold: float, width: int) -> DataFrame:
-    """Those of the stored ``pairs`` (a, b) whose full shingle sets reach the threshold."""
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "minhash-ids")
+                closeness = estimate(registers[group], registers[i])
+                near = closeness >= least_estimate(sizes[group], sizes[i], threshold)
+                near &= (parts[group] != parts[i]) & ((packed[group] == packed[i]).argmax(axis=1) == band[i])
+                own, linked = np.frombuffer(sets[i].as_py(), np.uint64), set()
+                for j in start + np.flatnonzero(near)[np.argsort(-closeness[near], kind="stable")]:
+                    if parts[j] not in linked and similar(own, np.frombuffer(sets[j].as_py(), np.uint64), threshold):
+                        linked.add(parts[j])
+                        found.append((docs[i], docs[j]))
+        yield pa.RecordBatch.from_arrays([pa.array([int(pair[side]) for pair in found], pa.int64()) for side in (0, 1)],
+                                         names=["a", "b"])
+
+
+def _sets_of(ids: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """(doc, set): the full shingle sets of the documents in ``ids``, stored."""
+    ids = stored(ids.distinct(), "minhash-ids")
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
     @F.arrow_udf("binary")
     def shingles(column: pa.Array) -> pa.Array:
         return pa.array([s.tobytes() for s in shingle_sets(column, width)], pa.binary())
 
-    sets = stored(texts.join(ids, "doc", "left_semi").select("doc", shingles("text").alias("set")), "minhash-sets")
+    return stored(texts.join(ids, "doc", "left_semi").select("doc", shingles("text").alias("set")), "minhash-sets")
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, threshold: float, width: int) -> DataFrame:
+    """Those of the stored ``pairs`` (a, b) whose full shingle sets reach the threshold."""
+    sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("doc")), texts, width)
 
     @F.arrow_udf("boolean")
-    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        result = []
-        for a, b in zip(left, right):
-            a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
-            common = len(np.intersect1d(a, b, assume_unique=True))
-            result.append(common >= threshold * (len(a) + len(b) - common))
-        return pa.array(result, pa.bool_())
+    def confirm(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array([similar(np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64), threshold)
+                         for a, b in zip(left, right)], pa.bool_())
 
     joined = (pairs.join(sets.select(F.col("doc").alias("b"), F.col("set").alias("right")), "b")
               .join(sets.select(F.col("doc").alias("a"), F.col("set").alias("left")), "a"))
-    return stored(joined.where(similar("left", "right")).select("a", "b"), "minhash-links")
+    return stored(joined.where(confirm("left", "right")).select("a", "b"), "minhash-links")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5,
@@ -173,7 +190,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         yield from _sketch_batches(batches, width)
 
     def outside(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _outside_pairs(batches, threshold)
+        yield from _outside_links(batches, threshold)
 
     all_docs = stored(texts.mapInArrow(sketch, SKETCH_TYPE), "minhash-sketches")
     same = ["size", "high", "low"]
@@ -182,7 +199,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                      "minhash-classes")
     firsts = members.where("doc = first").select("doc").distinct()
     kept = stored(all_docs.where("size > 0").join(firsts, "doc", "left_semi"), "minhash-firsts")
-    keys = kept.select("doc", F.explode("bands").alias("band"))
+    keys = kept.select("doc", F.posexplode("bands").alias("number", "band"))
     shared = keys.groupBy("band").agg(F.min("doc").alias("hub"), F.count("*").alias("n")).where("n > 1")
     keys = stored(keys.join(shared.select("band", "hub"), "band"), "minhash-buckets")
 
@@ -209,11 +226,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     blocks = F.ceil(F.col("n") / BLOCK_DOCS).cast("int")
     main = F.col("component") == F.col("home")
     own = F.when(main, F.array(F.pmod(F.xxhash64("doc"), blocks).cast("int"))).otherwise(F.sequence(F.lit(0), blocks - 1))
-    rows = placed.join(open_buckets.select("band", "n", "home"), "band").select(
-        "doc", "component", main.alias("main"), "band", F.explode(own).alias("number"))
-    rows = rows.join(sketch_of, "doc").withColumn("block", F.xxhash64("band", "number")).drop("band", "number")
-    pairs = rows.repartition("block").sortWithinPartitions("block").mapInArrow(outside, "a bigint, b bigint").distinct()
-    more = _confirmed(stored(pairs.join(stars, ["a", "b"], "left_anti"), "minhash-pairs"), texts, threshold, width)
+    rows = stored(placed.join(open_buckets.select("band", "n", "home"), "band").select(
+        "doc", "component", "number", main.alias("main"), "band", F.explode(own).alias("part")), "minhash-open")
+    rows = rows.join(sketch_of, "doc").join(_sets_of(rows.select("doc"), texts, width), "doc")
+    rows = rows.withColumn("block", F.xxhash64("band", "part")).drop("band", "part")
+    more = rows.repartition("block").sortWithinPartitions("block").mapInArrow(outside, "a bigint, b bigint")
+    more = stored(more.distinct(), "minhash-links")
 
     parts = connected(links.unionByName(more)).withColumnRenamed("node", "first")
     component = members.join(parts, "first", "left").select("doc", F.coalesce("component", "first").alias("component"))
