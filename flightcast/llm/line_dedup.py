@@ -95,8 +95,9 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
     id keeps all its lines.  A column named ``into`` is replaced; all others and all rows stay.
     """
     lines = stored(lines_of(docs, doc_id, text, min_length), "lines")
-    borders = lines.approxQuantile("doc", [i / batches for i in range(1, batches)], 0.01) or []
-    borders = [None, *sorted({int(b) for b in borders}), None]
+    shares = F.array(*[F.lit(i / batches) for i in range(1, batches)])
+    borders = lines.agg(F.percentile_approx("doc", shares, 1000)).first()[0] if batches > 1 else []
+    borders = [None, *sorted(set(borders or [])), None]
     index = LineIndex(docs.sparkSession)
     drops = []
     for low, high in zip(borders, borders[1:]):
