@@ -29,7 +29,7 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-WORK_ROOT_CONF = "flightcast.work.root"
+WORK_ROOT_CONF = "spark.flightcast.work.root"
 
 
 def build_session(master: str | None = None, app_name: str = "flightcast",
@@ -68,11 +68,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_root(spark: SparkSession) -> str:
-    """``flightcast.work.root`` when set, else the shared checkpoint folder."""
-    root = spark.conf.get(WORK_ROOT_CONF, None) or ensure_checkpoint_dir(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return root
+    """``spark.flightcast.work.root`` when set, else the shared checkpoint folder."""
+    return spark.conf.get(WORK_ROOT_CONF, None) or ensure_checkpoint_dir(spark)
 
 
 def work_dir(spark: SparkSession, job: str) -> str:

@@ -79,13 +79,13 @@ def sample_flights(spark: SparkSession, folder: str, n: int = SAMPLE_SIZE, seed:
                    cap: float = SAMPLE_CAP) -> DataFrame:
     """Exactly min(n, eligible) flights with arrival delay below ``cap``, drawn without replacement.
 
-    Repeated rows are told apart by their file and row position, so each stored
-    row is its own candidate; the draw depends only on the seed and the data.
+    Repeated rows are numbered, so each is its own candidate; the draw depends only on
+    the seed and the rows' values, not on files or partitions.
     """
-    raw = spark.read.parquet(f"{folder}/flights.parquet").select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    eligible = raw.where(F.col("arr_delay") < F.lit(cap))
-    picked = exact_sample(eligible, n, seed, ["_file", "_row"])
+    raw = spark.read.parquet(f"{folder}/flights.parquet")
+    counted = raw.where(F.col("arr_delay") < F.lit(cap)).groupBy(*raw.columns).agg(F.count("*").alias("_copies"))
+    eligible = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copies")
+    picked = exact_sample(eligible, n, seed, [*raw.columns, "_copy"])
     return picked.select(*DEFAULT_MODEL_COLUMNS)
 
 

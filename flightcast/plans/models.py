@@ -114,17 +114,16 @@ def baseline_model(spark: SparkSession, flights: DataFrame, out: str) -> DataFra
     return _summary(spark, result, METRIC_SCHEMA, os.path.join(out, "metrics"))
 
 
-def _labelled(flights: DataFrame, weather: DataFrame, holidays: DataFrame, features: FeatureSet,
-              train_share: float) -> DataFrame:
-    """Feature rows with the label's nulls filled by the trimmed mean of the training rows."""
+def _labelled(flights: DataFrame, weather: DataFrame, holidays: DataFrame, features: FeatureSet) -> DataFrame:
+    """Feature rows with the label's nulls filled by the trimmed mean of all rows."""
     rows = materialize(feature_table(flights, weather, holidays, features))
-    return impute(rows, [LABEL], fitted_on=rows.where(_is_train(train_share)))
+    return impute(rows, [LABEL], fitted_on=rows)
 
 
 def linear_model(spark: SparkSession, flights: DataFrame, weather: DataFrame, out: str) -> DataFrame:
     """Thirty-day history, month and weather features; rows with a missing feature dropped; least squares."""
     train_share = BOOSTED_TRAIN_SHARE
-    rows = _labelled(flights, weather, None, LINEAR, train_share)
+    rows = _labelled(flights, weather, None, LINEAR)
     cols = LINEAR.columns()
     rows = rows.na.drop(subset=[LABEL, *cols])
     result = fit_and_score_ols(rows, cols, LABEL, train_share, out)
@@ -266,7 +265,7 @@ def tuned_linear_model(spark: SparkSession, flights: DataFrame, weather: DataFra
                        out: str) -> DataFrame:
     """Linear features plus holiday and interaction terms; grid search on training rows; best refit scored on test."""
     share = BOOSTED_TRAIN_SHARE
-    rows = _labelled(flights, weather, holidays, TUNED_LINEAR, share)
+    rows = _labelled(flights, weather, holidays, TUNED_LINEAR)
     cols = TUNED_LINEAR.columns()
     rows = rows.na.drop(subset=[LABEL, *cols])
     train = rows.where(_is_train(share))
@@ -289,7 +288,7 @@ def tuned_linear_model(spark: SparkSession, flights: DataFrame, weather: DataFra
 # --- boosted trees -------------------------------------------------------------------
 
 def boosted_rows(flights: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
-    return _labelled(flights, weather, holidays, BOOSTED, BOOSTED_TRAIN_SHARE)
+    return _labelled(flights, weather, holidays, BOOSTED)
 
 
 BOOSTED_SCHEMA = StructType([StructField("n_train", LongType()), StructField("n_test", LongType()),

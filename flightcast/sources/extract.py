@@ -22,8 +22,11 @@ from flightcast.schemas import EXTRACT_COLUMNS, FLIGHTS
 from pyspark.sql.types import StructType
 
 _ISO_DAY = re.compile(r"^\d{4}-\d{2}-\d{2}$")
-# Marker for a missing value in the CSV files, so that an empty string stays an empty string.
-CSV_NULL = "\\N"
+# Texts come back unchanged: a missing value is an empty field and an empty text a quoted one.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# What the reader puts for an unquoted empty field before it becomes null; no text consists of it.
+READ_NULL = "\0"
+FINISHED = "_finished"
 EXTRACT_SCHEMA = StructType([FLIGHTS[c] for c in EXTRACT_COLUMNS])
 
 
@@ -52,22 +55,25 @@ def select_extract(flights: DataFrame, date_from: str, date_till: str, carrier:
             .select(*EXTRACT_COLUMNS))
 
 
+def _next_month(day: dt.date) -> dt.date:
+    return dt.date(day.year + day.month // 12, day.month % 12 + 1, 1)
+
+
 def month_starts(start: dt.date, end: dt.date) -> list[dt.date]:
     months, cur = [], dt.date(start.year, start.month, 1)
     while cur < end:
         months.append(cur)
-        cur = dt.date(cur.year + (cur.month // 12), cur.month % 12 + 1, 1)
+        cur = _next_month(cur)
     return months
 
 
-def _committed_months(spark: SparkSession, path: str) -> set[str]:
-    """Months whose folder holds files: a month folder appears only when its write commits."""
-    done = set()
-    for name, is_folder in list_folder(spark, path):
-        if is_folder and name.startswith("month="):
-            if any(not n.startswith((".", "_")) for n, _ in list_folder(spark, f"{path}/{name}")):
-                done.add(name.split("=", 1)[1])
-    return done
+def _finished_parts(spark: SparkSession, path: str) -> set[tuple[dt.date, dt.date, str]]:
+    """(first day, day after the last, carrier pattern) of every month part whose latest write was recorded."""
+    folder = f"{path}/{FINISHED}"
+    if not list_folder(spark, folder):
+        return set()
+    latest = spark.read.parquet(folder).groupBy("month").agg(F.max_by(F.struct("lo", "hi", "carrier"), "at").alias("part"))
+    return {tuple(row["part"]) for row in latest.collect()}
 
 
 def write_extract(flights: DataFrame, path: str, date_from: str, date_till: str, carrier: str = "%",
@@ -75,31 +81,34 @@ def write_extract(flights: DataFrame, path: str, date_from: str, date_till: str,
     """Write the extract as headered CSV below ``path``, one atomic write per group of months.
 
     A fresh run replaces the whole earlier extract with its first write (Spark's
-    overwrite mode) and adds the later month groups beside it; ``resume=True``
-    keeps committed months and writes only the missing ones.
+    overwrite mode) and adds the later month groups beside it.  Each finished month
+    is recorded with its days and carrier; ``resume=True`` keeps the months recorded
+    with the same ones and writes all others anew.
     """
     start, end = validate_range(date_from, date_till)
-    done = _committed_months(flights.sparkSession, path) if resume else set()
-    months = [m for m in month_starts(start, end) if m.strftime("%Y-%m") not in done]
+    spark = flights.sparkSession
+    done = _finished_parts(spark, path) if resume else set()
+    months = [m for m in month_starts(start, end) if (max(m, start), min(_next_month(m), end), carrier) not in done]
     rows = select_extract(flights, date_from, date_till, carrier)
     for i in range(0, len(months), months_per_write):
         group = months[i:i + months_per_write]
         lo = max(group[0], start)
-        last = group[-1]
-        hi = min(dt.date(last.year + (last.month // 12), last.month % 12 + 1, 1), end)
+        hi = min(_next_month(group[-1]), end)
         chunk = rows.where((F.col("fl_date") >= F.lit(lo)) & (F.col("fl_date") < F.lit(hi)))
+        chunk = chunk.where(F.trunc("fl_date", "month").isin(group))
         replace_all = i == 0 and not resume
         (chunk.withColumn("month", F.date_format("fl_date", "yyyy-MM"))
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
-         .option("header", True).option("nullValue", CSV_NULL)
-         .partitionBy("month").csv(path))
+         .options(**CSV_OPTIONS).partitionBy("month").csv(path))
+        parts = [(m, max(m, start), min(_next_month(m), end), carrier) for m in group]
+        (spark.createDataFrame(parts, "month date, lo date, hi date, carrier string").coalesce(1)
+         .withColumn("at", F.current_timestamp()).write.mode("append").parquet(f"{path}/{FINISHED}"))
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
     """Read a written extract back with its declared 39-column schema."""
-    return (spark.read.schema(EXTRACT_SCHEMA).option("header", True).option("basePath", path)
-            .option("nullValue", CSV_NULL)
+    return (spark.read.schema(EXTRACT_SCHEMA).options(**CSV_OPTIONS, multiLine=True, nullValue=READ_NULL).option("basePath", path)
             .csv(os.path.join(path, "month=*")).select(*EXTRACT_COLUMNS))
 
 

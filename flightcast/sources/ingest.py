@@ -1,7 +1,7 @@
 """Ingestion: enforce declared schemas, quarantine invalid rows, collapse repeats, write clean tables.
 
-Every writer replaces what it rewrites: unpartitioned tables are overwritten,
-partitioned ones use dynamic partition overwrite, so a rerun never appends.
+Every write replaces the whole earlier table, so the result holds the rows of the
+current input only and a rerun never appends.
 Spark's commit protocol makes each write atomic, so a stopped run leaves the
 previous table in place and the rerun completes it.
 """
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from flightcast.operators.enrich import split_conflicts
 
+FILES_PER_FOLDER = 16
+
 
 def is_clock(column: Column) -> Column:
     """Local hhmm clock value: hour 0-23 with minutes 0-59, or exactly 2400 (midnight)."""
@@ -55,10 +57,12 @@ def collapse_repeats(df: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
-    writer = df.write.mode("overwrite").format(fmt)
+    """Replace the table at ``path``; rows of one partition folder gather in at most ``FILES_PER_FOLDER`` tasks."""
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.save(path)
+        spread = F.pmod(F.xxhash64(*df.columns), F.lit(FILES_PER_FOLDER))
+        df = df.repartition(*partition_by, spread)
+    writer = df.write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "static")
+    (writer.partitionBy(*partition_by) if partition_by else writer).save(path)
 
 
 def with_year_month(df: DataFrame, date_col: str = "fl_date") -> DataFrame:

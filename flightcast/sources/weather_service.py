@@ -48,6 +48,11 @@ def _typed_string(record: Column, field: str) -> Column:
     return F.when(F.schema_of_variant(value) == F.lit("STRING"), F.try_variant_get(value, "$", "string"))
 
 
+def _is_json(text: Column, field: str, kind: str) -> Column:
+    """Whether ``field`` of the JSON object in ``text`` has the JSON type ``kind``."""
+    return F.schema_of_variant(F.variant_get(F.try_parse_json(text), f"$.{field}", "variant")).startswith(kind)
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """One weather record per stored answer; ``parsed`` is false (and fields null) for unusable answers.
 
@@ -56,12 +61,14 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     has a non-empty ``values`` array.  The record is that array's first element;
     each field is null on its own when missing, null or of another JSON type.
     """
-    payload = F.col("payload")
+    # Inside brackets, text after the object is a second element or an error, and so are single quotes.
+    alone = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    payload = F.when(F.size(alone) == 1, F.col("payload"))
     top_keys = F.json_object_keys(payload)
     locations = F.get_json_object(payload, "$.locations")
     first_location = F.get(F.map_values(F.from_json(locations, "map<string,string>")), 0)
     values = F.get_json_object(first_location, "$.values")
-    usable = (top_keys.isNotNull() & ~F.array_contains(top_keys, F.lit("errorCode"))
+    usable = (top_keys.isNotNull() & _is_json(payload, "locations", "OBJECT") & _is_json(first_location, "values", "ARRAY") & ~F.array_contains(top_keys, F.lit("errorCode"))
               & (F.size(F.json_object_keys(locations)) > 0)
               & F.coalesce(F.json_array_length(values) > 0, F.lit(False)))
     usable = F.coalesce(usable, F.lit(False))

@@ -50,7 +50,34 @@ def test_ingest_is_idempotent(spark):
     clean, invalid = ingest.clean_flights(raw)
     again, invalid_again = ingest.clean_flights(clean)
     assert _rows(clean) == _rows(again) and invalid_again.count() == 0
-    assert raw.count() == clean.count() + invalid.count() + (raw.count() - invalid.count() - clean.count())
+    assert clean.count() == raw.distinct().count() - invalid.distinct().count()
+
+
+def test_extract_keeps_texts_unchanged(spark):
+    f = read_table(spark, os.path.join(data_root(), "sf0.001"), "flights").limit(6)
+    # Made-up city names with everything that CSV can mangle.
+    names = ["  outer  ", "two\nlines", 'a "quoted", part', "\\N", "", "back\\"]
+    rows = [r.asDict() | {"origin_city_name": n, "mkt_carrier": "Q,"} for r, n in zip(f.collect(), names)]
+    odd = spark.createDataFrame([tuple(r[c] for c in f.columns) for r in rows], f.schema)
+    out = tempfile.mkdtemp(prefix="flightcast-extract-test-")
+    extract.write_extract(odd, out, "2018-01-01", "2020-01-01", months_per_write=24)
+    assert _rows(extract.read_extract(spark, out)) == _rows(extract.select_extract(odd, "2018-01-01", "2020-01-01"))
+
+
+def test_resume_completes_partial_months_and_other_carriers(spark):
+    f = read_table(spark, os.path.join(data_root(), "sf0.001"), "flights")
+    out = tempfile.mkdtemp(prefix="flightcast-extract-test-")
+    extract.write_extract(f, out, "2019-01-01", "2019-02-10", "A%")
+    extract.write_extract(f, out, "2019-01-01", "2019-03-01", resume=True)
+    assert _rows(extract.read_extract(spark, out)) == _rows(extract.select_extract(f, "2019-01-01", "2019-03-01"))
+
+
+def test_written_table_holds_the_current_input_only(spark):
+    f = read_table(spark, os.path.join(data_root(), "sf0.001"), "flights")
+    out = tempfile.mkdtemp(prefix="flightcast-ingest-test-")
+    for part in (f, f.where("month(fl_date) = 3")):
+        ingest.write_table(ingest.with_year_month(part), out, ("year", "month"))
+        assert _rows(spark.read.parquet(out).select(f.columns)) == _rows(part)
 
 
 def test_ingest_jobs_write_their_tables(spark):

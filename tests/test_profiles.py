@@ -38,3 +38,21 @@ def test_airport_quantiles_within_rank_error(spark):
 def test_normality_flags_skewed_delays(spark):
     r = profiling.normality_check(spark, os.path.join(data_root(), "sf0.01")).first()
     assert r["skewness"] > 0 and r["jarque_bera"] > 1000
+
+
+def test_correlation_with_a_constant_column_is_null(spark):
+    from flightcast.operators.profile import corr_matrix
+    rows = [(0.1, float(i), 5.0) for i in range(50)] + [(0.7, None, float(i)) for i in range(50)]
+    got = corr_matrix(spark.createDataFrame(rows, "a double, b double, c double"), ["a", "b", "c"]).collect()
+    undefined = {(r.col_a, r.col_b) for r in got if r.r is None}
+    assert undefined == {("a", "b"), ("b", "a"), ("b", "c"), ("c", "b")}
+
+
+def test_sample_does_not_depend_on_files(spark, tmp_path):
+    import os
+    from conftest import data_root
+    from flightcast.jobs.cleaning import sample_flights
+    folder = os.path.join(data_root(), "sf0.001")
+    spark.read.parquet(f"{folder}/flights.parquet").repartition(5).write.parquet(f"{tmp_path}/flights.parquet")
+    first, second = (sorted(map(str, sample_flights(spark, f, 100).collect())) for f in (folder, str(tmp_path)))
+    assert first == second and len(first) == 100

@@ -78,3 +78,13 @@ def test_conflicting_city_days_are_set_aside(spark):
     assert sorted(r["fl_date"] for r in clean.collect()) == [D(2020, 1, 1), D(2020, 1, 3)]
     assert clean.where("fl_date = '2020-01-03'").first()["conditions"] is None
     assert conflicts.count() == 2
+
+
+def test_invalid_answers_are_not_parsed(spark):
+    good = '{"locations": {"A": {"values": [{"wspd": 1.5}]}}}'
+    # Made-up answers that resemble a valid one.
+    bad = [good + " trailing", good + good, good.replace('"', "'"), good[:-1], '{"locations": "A"}', None, "",
+           '{"locations": {"A": {"values": "[1]"}}}', '{"locations": {"A": {"values": {"wspd": 1}}}}', f"{good}, 1"]
+    rows = [(i, "A", None, None, text) for i, text in enumerate([good, *bad])]
+    df = spark.createDataFrame(rows, "request_id bigint, city_name string, fl_date date, requested_at timestamp, payload string")
+    assert {r.request_id for r in ws.parse_responses(df).where("parsed").collect()} == {0}
