@@ -44,12 +44,6 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1:width - 1 + n])
 
 
-def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the maximal runs of true values."""
-    edges = np.flatnonzero(np.diff(np.r_[False, flags, False]))
-    return edges[::2], edges[1::2]
-
-
 def _batch_runs(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
     docs = batch.column("doc").to_numpy(zero_copy_only=False)
     batch = batch.take(pa.array(np.argsort(docs, kind="stable")))
