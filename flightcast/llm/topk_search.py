@@ -1,9 +1,9 @@
 """Exact top-k search by inner product over an impact-ordered index of integer vectors.
 
 Candidates lie in blocks.  In a block, each dimension's components are quantised to levels, and the rows of one
-dimension and level form a posting segment.  For a query, a segment's impact is the most that its level adds to the
-inner product.  Segments are read by descending impact, which narrows the bounds of all scores; reading stops only
-when the bounds prove that few enough rows can still be among the best, and those are scored exactly.
+dimension and level form a posting segment.  A segment's impact is the most that its level adds to the inner product with a query.
+Segments are read by descending impact, which narrows the bounds of all scores; reading stops only when the bounds
+prove that few rows can still be among the best, and those are scored exactly.
 """
 
 from __future__ import annotations
@@ -17,62 +17,58 @@ from flightcast.llm.storage import stored
 from flightcast.llm.vectors import matrix, usable_vectors
 
 LEVELS = 16
-WAVES = 8
+WAVES = 4
+# Reading stops once at most this share of a block's rows can still be among the best of any query.
+RESCORED = 0.05
 BLOCK_VECTORS = 5000
 BLOCK_QUERIES = 500
 
 
 class ImpactIndex:
-    """Posting segments of one block of integer vectors."""
+    """Posting segments of one block of integer vectors: one for each dimension and level."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[order], vectors[order]
-        rows, dims = self.vectors.shape
-        low, high = self.vectors.min(axis=0), self.vectors.max(axis=0)
+        self.ids, self.vectors = ids, vectors
+        low, high = vectors.min(axis=0), vectors.max(axis=0)
         step = (high - low) // LEVELS + 1
-        level = (self.vectors - low) // step
-        segment = (np.arange(dims) * LEVELS + level).T.ravel()
-        by_segment = np.argsort(segment, kind="stable")
-        self.postings = np.tile(np.arange(rows), dims)[by_segment]
-        numbers, starts = np.unique(segment[by_segment], return_index=True)
-        self.starts, self.ends = starts, np.r_[starts[1:], len(segment)]
-        self.dims = numbers // LEVELS
-        self.least = low[self.dims] + numbers % LEVELS * step[self.dims]
-        self.most = np.minimum(self.least + step[self.dims] - 1, high[self.dims])
-
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best rows but the query's own, ties to the smaller id."""
-        weight = query[self.dims]
-        upper = np.maximum(weight * self.least, weight * self.most)
-        lower = np.minimum(weight * self.least, weight * self.most)
-        order = np.argsort(-upper, kind="stable")
+        level = (vectors - low) // step
+        self.postings = [np.split(np.argsort(column, kind="stable"), np.searchsorted(np.sort(column), range(1, LEVELS)))
+                         for column in level.T]
+        self.least = low[:, None] + step[:, None] * np.arange(LEVELS)
+        self.most = self.least + step[:, None] - 1
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Ids and scores of the k best rows for each query, but its own id; ties go to the smaller id.
+
+        The queries read the segments together, ordered by the most that a segment adds to any of them.
+        """
+        weights = queries.T[:, None, :]
+        impact = np.maximum(weights * self.least[..., None], weights * self.most[..., None]).astype(float)
+        order = np.argsort(-impact.max(axis=2), axis=None, kind="stable")
         rows, dims = self.vectors.shape
-        unread = np.ones((rows, dims))
-        highest, lowest = np.zeros((2, rows))
-        possible = self.ids != query_id
-        at = 0
+        total, unread = np.zeros((rows, len(queries))), np.ones((rows, dims))
+        own = self.ids[:, None] == query_ids
         for wave in np.array_split(order, WAVES):
-            lengths = self.ends[wave] - self.starts[wave]
-            found = self.postings[np.repeat(self.ends[wave] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())]
-            unread[found, np.repeat(self.dims[wave], lengths)] = 0
-            highest += np.bincount(found, np.repeat(upper[wave], lengths), rows)
-            lowest += np.bincount(found, np.repeat(lower[wave], lengths), rows)
-            at += len(wave)
-            # The most and the least that each dimension can still add to a row that it was not read for.
-            rest, (most, least) = order[at:], np.zeros((2, dims))
-            most[self.dims[rest]], least[self.dims[rest]] = -np.inf, np.inf
-            np.maximum.at(most, self.dims[rest], upper[rest])
-            np.minimum.at(least, self.dims[rest], lower[rest])
-            sure = (lowest + unread @ least)[possible]
-            if len(sure) > k:
-                possible &= highest + unread @ most >= np.partition(sure, len(sure) - k)[len(sure) - k]
-            if np.count_nonzero(possible) <= 4 * k:
+            for dim, level in zip(*np.divmod(wave, LEVELS)):
+                found = self.postings[dim][level]
+                total[found] += impact[dim, level]
+                unread[found, dim] = 0
+                impact[dim, level] = -np.inf
+            # The most that each dimension can still add to a row that it was not read for.
+            rest = impact.max(axis=1)
+            highest = np.where(own, -np.inf, total + unread @ np.where(np.isfinite(rest), rest, 0))
+            leaders = np.argpartition(-highest, min(k, rows) - 1, axis=0)[:k]
+            proven = np.einsum("kqd,qd->kq", self.vectors[leaders], queries).min(axis=0)
+            possible = (highest >= proven) & ~own
+            if possible.sum(axis=0).max() <= rows * RESCORED:
                 break
-        rows = np.flatnonzero(possible)
-        scores = self.vectors[rows] @ query
-        best = np.lexsort((self.ids[rows], -scores))[:k]
-        return self.ids[rows][best], scores[best]
+        best = []
+        for query, members in zip(queries, possible.T):
+            members = np.flatnonzero(members)
+            scores = self.vectors[members] @ query
+            first = np.lexsort((self.ids[members], -scores))[:k]
+            best.append((self.ids[members][first], scores[first]))
+        return best
 
 
 def best_matches(vectors: DataFrame, queries: DataFrame, k: int = 10, vec_id: str = "vec_id",
@@ -97,9 +93,9 @@ def best_matches(vectors: DataFrame, queries: DataFrame, k: int = 10, vec_id: st
         result = [(np.zeros(0, np.int64),) * 3]
         if len(found) and len(sought):
             index = ImpactIndex(found["id"].to_numpy(), matrix(found["vector"], np.int64))
-            for query_id, query in zip(sought["id"].to_numpy(), matrix(sought["vector"], np.int64)):
-                ids, scores = index.search(query_id, query, k)
-                result.append((np.full(len(ids), query_id), ids, scores))
+            asked_ids = sought["id"].to_numpy()
+            found = index.search(asked_ids, matrix(sought["vector"], np.int64), k)
+            result += [(np.full(len(ids), query_id), ids, scores) for query_id, (ids, scores) in zip(asked_ids, found)]
         return pa.table([np.concatenate(column) for column in zip(*result)], names=["query_id", "vec_id", "score"])
 
     cells = ["block", "query_block"]
