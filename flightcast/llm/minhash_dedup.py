@@ -27,7 +27,7 @@ from flightcast.llm.words import batch_slices, mix, rolling_hashes, word_hashes
 REGISTERS = 128
 BAND = 4
 MANTISSA = 10
-HASHED_BYTES = 4_000_000
+HASHED_BYTES = 1_000_000
 # Documents of a bucket's main component that meet its other documents in one task.
 BLOCK_DOCS = 2000
 # Tables of ids are broadcast up to this many rows, about 50 MB.

@@ -31,7 +31,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the odd base and of its inverse modulo 2**64, grown on demand."""
     global _powers
     if len(_powers[0]) < n:
-        size = max(n, 2 * len(_powers[0]))
+        size = SLICE_BYTES + 1 if n <= SLICE_BYTES + 1 else 2 * n
         inverse = pow(_BASE, -1, 1 << 64)
         _powers = tuple(np.cumprod(np.r_[np.uint64(1), np.full(size - 1, base, np.uint64)])
                         for base in (_BASE, inverse))
