@@ -2,14 +2,15 @@
 
 No merge can join two bytes that stand side by side in no vocabulary token, so every such byte pair is a certain
 cut: the fragments between the cuts are encoded on their own and their ids concatenated.  White space is such a cut
-too, because the vocabulary's splitting rule drops it.  Pieces between white space repeat a lot, so each Python
-worker keeps the ids of those that it has met.
+too, because the vocabulary's splitting rule drops it.  Words repeat a lot, so each Python worker keeps the ids of
+those that it has met.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 from functools import cached_property
 from operator import add
 
@@ -19,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from flightcast.llm.words import WHITE_SPACE
+from flightcast.llm.words import SLICE_BYTES, WHITE_SPACE, batch_slices
 
-# Entries that a worker keeps before it starts afresh; a bound on memory that never changes a result.
-KEPT_PIECES = 300_000
+# Entries that a worker keeps before it starts afresh; bounds on memory that never change a result.
+KEPT_WORDS = 200_000
+KEPT_PIECES = 50_000
 
 
 class BoundaryEncoder:
@@ -35,8 +37,8 @@ class BoundaryEncoder:
         self.tokenizer.no_padding()
         self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.names = {i: name for name, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
-        self.kept: dict[str, tuple[bytes, str]] = {}
-        self.kept_words: dict[str, tuple[bytes, str]] = {}
+        self.kept: dict[str, tuple[bytes, str]] = {}  # words with their ids and decoded text
+        self.kept_pieces: dict[str, list[str]] = {}  # pieces beyond ASCII with their words
         self._spec = spec["model"]
         self._normalizing = [step["type"] for step in (spec["normalizer"] or {}).get("normalizers", [])]
         steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
@@ -78,25 +80,23 @@ class BoundaryEncoder:
         steps = self._normalizing == ["NFC", "Replace", "Lowercase"] and self._splitting
         return regex.compile(steps[0]["pattern"]["Regex"]) if steps else None
 
-    def _words(self, piece: str) -> list[str]:
-        if self._plain_words and piece.isascii() and piece.isprintable():
-            return self._plain_words.findall(piece.lower())
-        normal = self.tokenizer.normalizer.normalize_str(piece)
-        return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
-
-    def _piece(self, piece: str) -> tuple[bytes, str]:
-        """Little-endian ids and decoded text of one piece without white space."""
-        kept, encoded = self.kept_words, []
-        for word in self._words(piece):
-            found = kept.get(word)
+    def _words(self, text: str) -> list[str]:
+        if self._plain_words and _PLAIN.fullmatch(text):
+            return self._plain_words.findall(text.lower())
+        words = []
+        for piece in _ASCII_SPACE.split(text):
+            if self._plain_words and _PLAIN.fullmatch(piece):
+                words += self._plain_words.findall(piece.lower())
+                continue
+            found = self.kept_pieces.get(piece)
             if found is None:
-                if len(kept) >= KEPT_PIECES:
-                    kept.clear()
-                found = kept[word] = self._word(word)
-            encoded.append(found)
-        if len(encoded) == 1:
-            return encoded[0]
-        return b"".join([ids for ids, _ in encoded]), " ".join([decoded for _, decoded in encoded])
+                if len(self.kept_pieces) >= KEPT_PIECES:
+                    self.kept_pieces.clear()
+                normal = self.tokenizer.normalizer.normalize_str(piece)
+                found = [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+                self.kept_pieces[piece] = found
+            words += found
+        return words
 
     @cached_property
     def _special_pattern(self) -> re.Pattern | None:
@@ -112,17 +112,17 @@ class BoundaryEncoder:
             if i % 2:
                 encoded.append((self.specials[part].to_bytes(4, "little"), part))
                 continue
-            for piece in _ASCII_SPACE.split(part):
-                found = kept.get(piece)
+            for word in self._words(part):
+                found = kept.get(word)
                 if found is None:
-                    if len(kept) >= KEPT_PIECES:
+                    if len(kept) >= KEPT_WORDS:
                         kept.clear()
-                    found = kept[piece] = self._piece(piece)
-                if found[0]:
-                    encoded.append(found)
+                    found = kept[word] = self._word(word)
+                encoded.append(found)
         return b"".join([ids for ids, _ in encoded]), " ".join([decoded for _, decoded in encoded])
 
 
+_PLAIN = re.compile(r"[\x09-\x0d\x20-\x7e]*")
 _ASCII_SPACE = re.compile("[" + re.escape(WHITE_SPACE.decode()) + "]+")
 _encoders: dict[str, BoundaryEncoder] = {}
 
@@ -143,10 +143,13 @@ def with_tokens(docs: DataFrame, definition: str, text: str = "text", into: str
     shared = docs.sparkSession.sparkContext.broadcast(definition)  # one vocabulary file, a few MB
 
     @F.arrow_udf("struct<ids:binary,decoded:string>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(shared.value)
-        rows = [encoder.encode(t.as_py() or "") for t in texts]
-        return pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.binary()),
-                                           pa.array([r[1] for r in rows], pa.string())], ["ids", "decoded"])
+        for texts in batches:
+            # Ids take more room than their text, so results go back in small parts.
+            for part in batch_slices(pa.record_batch([texts], names=["text"]), "text", SLICE_BYTES):
+                rows = [encoder.encode(t.as_py() or "") for t in part["text"]]
+                yield pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.binary()),
+                                                  pa.array([r[1] for r in rows], pa.string())], ["ids", "decoded"])
 
     return docs.withColumn(into, encode(F.col(text)))
