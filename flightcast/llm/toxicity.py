@@ -1,10 +1,11 @@
 """Toxicity of texts by their nearest labelled examples, with the examples as evidence.
 
-Terms are the first ``TERM_LETTERS`` letters of the lower-cased words, so inflected forms count together.  The
-labelled examples tell which terms speak for toxicity; how common these are in all documents gives their TF-IDF
-weights.  The examples form a small inverted index in blocks: a block's largest weight per term bounds the cosine of
-all its examples, and the search stops when no unread block can hold a nearer one, so the neighbours are exact.  Votes
-count by cosine and are drawn towards the rate of toxic examples that hold none of the terms.
+Terms are the whole lower-cased words; where a script puts no spaces between words, also all groups of two and three
+neighbouring letters.  The labelled examples tell which terms speak for toxicity; how common these are in all documents
+gives their TF-IDF weights.  The examples form a small inverted index in blocks: a block's largest weight per term
+bounds the cosine of all its examples, and the search stops when no unread block can hold a nearer one, so the
+neighbours are exact.  Votes count by cosine and are drawn towards the rate of toxic examples that hold none of the
+terms.
 """
 
 from __future__ import annotations
@@ -22,13 +23,20 @@ from pyspark.sql import functions as F
 
 from flightcast.llm.storage import stored
 
-TERM_LETTERS = 5
 BLOCK_EXAMPLES = 64
-_TERMS = re.compile(rf"\b\w{{1,{TERM_LETTERS}}}")
+# Vowel signs and accents that are characters of their own belong to the word around them.
+_WORDS = re.compile("[\\w\u0300-\u036f\u0900-\u0963\u0966-\u0dff\u0e00-\u0eff\u1000-\u109f\u1780-\u17d3]+")
+# Thai, Lao, Burmese, Khmer, kana and Chinese characters
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17d3\u3005\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+                       "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]+")
 
 
 def terms_of(text: str | None) -> list[str]:
-    return _TERMS.findall((text or "").lower())
+    text = (text or "").lower()
+    terms = _WORDS.findall(text)
+    for run in _UNSPACED.findall(text):
+        terms += [run[i:i + n] for n in (2, 3) for i in range(len(run) - n + 1)]
+    return terms
 
 
 @dataclass(frozen=True)
@@ -93,7 +101,7 @@ class NearestExamples:
 
 
 def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
-        max_examples: int = 12_000, least_rate: float = 0.7) -> NearestExamples:
+        max_examples: int = 12_000, least_rate: float = 0.45) -> NearestExamples:
     """Build the index from at most ``max_examples`` rows of ``labels``, drawn by a hash of their ids.
 
     A term is informative if the share of toxic ones among the examples that hold it is at least ``least_rate`` at the

@@ -154,6 +154,20 @@ def test_toxicity_learns_made_up_insults(spark):
     assert silent < 0.3
 
 
+@pytest.mark.parametrize("bad, clean", [("blorgach", "blorgine"), ("日本語文字悪口", "日本語文字花見")])
+def test_toxicity_tells_words_of_one_beginning_apart(spark, bad, clean):
+    # Made-up insults.
+    texts = [(i, f"word{i % 7} {clean if i % 4 else bad} word{i % 5}") for i in range(200)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(150)], "doc_id bigint, toxic int")
+    scored = toxicity.with_toxicity(docs, toxicity.fit(docs, labels)).collect()
+    assert {r.doc_id for r in scored if r.toxicity.score >= 0.3} == set(range(0, 200, 4))
+
+
+def test_toxicity_finds_words_inside_unspaced_text():
+    assert {"悪口", "口だ"} <= set(toxicity.terms_of("これはとても長い文で悪口だ"))
+
+
 def test_empty_table(spark, docs):
     empty = docs.limit(0)
     assert passage_dedup.without_repeated_passages(empty).count() == 0
