@@ -3,7 +3,7 @@
 Documents with the same set of sources form a *pattern*.  A min-cost flow routes the words of the patterns to the
 sources' targets, each further copy of a pattern costing more than the one before; only the patterns' sums reach the
 driver.  Within a pattern, documents are taken in a seeded order until the routed words are used up: whole buckets
-of that order first, then the documents of one last bucket that still fit.
+of that order first, then every later document that still fits.
 """
 
 from __future__ import annotations
@@ -11,16 +11,19 @@ from __future__ import annotations
 import json
 from collections import deque
 from collections.abc import Mapping
+from itertools import chain, count
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from flightcast.llm.storage import from_row, with_row
+from flightcast.llm.storage import from_row, stored, with_row
 
-# Documents in a bucket of the seeded order, on average.
+# Documents in a bucket of a pattern's seeded order, on average.
 BUCKET_DOCS = 2000
+# What n buckets leave over is offered to the next n * WIDER ones: few of their documents are small enough to fit.
+WIDER = 1000
 # Plans of up to this many patterns are broadcast.
 BROADCAST_PATTERNS = 500
 
@@ -99,14 +102,35 @@ def _pattern(sources: Column) -> Column:
     return F.to_json(F.array_sort(F.array_distinct(sources)))
 
 
-def _fill(bucket: pd.DataFrame) -> pd.DataFrame:
-    """Documents of one pattern's last bucket, in seeded order, that still fit into what is left."""
-    left, taken = int(bucket["left"].iloc[0]), []
-    for place, size in bucket.sort_values("place")[["place", "size"]].itertuples(index=False):
-        if 0 < size <= left:
+def _fill(docs: pd.DataFrame) -> pd.DataFrame:
+    """Documents of one pattern, in seeded order, that still fit into what is left, and what they leave over."""
+    left, taken = int(docs["left"].iloc[0]), []
+    for _, place, size in docs.sort_values(["bucket", "place"])[["bucket", "place", "size"]].itertuples(index=False):
+        if size <= left:
             taken.append(place)
             left -= size
-    return pd.DataFrame({"pattern": [bucket["pattern"].iloc[0]], "taken": [taken]})
+    return pd.DataFrame({"pattern": [docs["pattern"].iloc[0]], "taken": [taken], "left": [left]})
+
+
+def _fitting(rows: DataFrame, buckets: Mapping[str, int], last: Mapping[str, tuple[int, int]]) -> DataFrame:
+    """(pattern, taken): documents from each pattern's last bucket on that fit into the words left there."""
+    spark, kind = rows.sparkSession, "pattern string, taken array<bigint>, left bigint"
+    found = spark.createDataFrame([], kind)
+    # The quota may end with the last bucket's last document, so one more bucket comes before wider ranges.
+    for span in chain([1], (WIDER ** i for i in count())):
+        last = {p: (start, left) for p, (start, left) in last.items() if left > 0 and start < buckets[p]}
+        if not last:
+            break
+        ranges = spark.createDataFrame([(p, start, start + span, left) for p, (start, left) in last.items()],
+                                       "pattern string, start bigint, end bigint, left bigint")
+        offered = rows.join(_sized_broadcast(ranges, len(last)), "pattern").where("start <= bucket and bucket < end")
+        offered = offered.groupBy("pattern", "bucket", "place").agg(F.sum("size").alias("size"), F.first("left").alias("left"))
+        offered = offered.where("0 < size and size <= left")
+        taken = stored(offered.groupBy("pattern").applyInPandas(_fill, kind), "mixture-fill")
+        over = {r["pattern"]: r["left"] for r in taken.select("pattern", "left").collect()}
+        last = {p: (start + span, over.get(p, left)) for p, (start, left) in last.items()}
+        found = found.unionByName(taken)
+    return found.groupBy("pattern").agg(F.flatten(F.collect_list("taken")).alias("taken"))
 
 
 def mixture_plan(docs: DataFrame, targets: Mapping[str | None, float], doc_id: str = "doc_id",
@@ -122,23 +146,21 @@ def mixture_plan(docs: DataFrame, targets: Mapping[str | None, float], doc_id: s
     sums = rows.groupBy("pattern").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     sums = [(r["pattern"], r["size"], r["n"]) for r in sums if r["pattern"] is not None]
     words = route({tuple(json.loads(p)): n_words for p, n_words, _ in sums}, targets, max_copies)
-    buckets = 1 + max((n for *_, n in sums), default=0) // BUCKET_DOCS
-    quotas_of = [(p, *divmod(words[tuple(json.loads(p))], max(1, n_words))) for p, n_words, _ in sums]
-    quotas = spark.createDataFrame(quotas_of, "pattern string, whole int, left bigint")
-    quotas = _sized_broadcast(quotas, len(quotas_of))
+    buckets = {p: 1 + n // BUCKET_DOCS for p, _, n in sums}
+    quotas_of = {p: divmod(words[tuple(json.loads(p))], max(1, n_words)) for p, n_words, _ in sums}
+    quotas = spark.createDataFrame([(p, left, buckets[p]) for p, (_, left) in quotas_of.items()],
+                                   "pattern string, left bigint, buckets bigint")
+    quotas = _sized_broadcast(quotas, len(sums))
 
-    rows = rows.withColumn("bucket", F.pmod("place", F.lit(buckets)))
+    rows = rows.join(quotas.select("pattern", "buckets"), "pattern").withColumn("bucket", F.pmod("place", "buckets"))
     filled = rows.groupBy("pattern", "bucket").agg(F.sum("size").alias("size")).withColumn(
         "before", F.sum("size").over(W.partitionBy("pattern").orderBy("bucket")) - F.col("size"))
     last = filled.join(quotas, "pattern").where("before <= left and left < before + size").select(
         "pattern", "bucket", (F.col("left") - F.col("before")).alias("left"))
-    last = last.groupBy("pattern").agg(F.min("bucket").alias("bucket"), F.min_by("left", "bucket").alias("left"))
-    fitting = (rows.join(_sized_broadcast(last, len(quotas_of)), ["pattern", "bucket"])
-               .groupBy("pattern", "place").agg(F.sum("size").alias("size"), F.first("left").alias("left"))
-               .groupBy("pattern").applyInPandas(_fill, "pattern string, taken array<bigint>"))
-    plan = quotas.join(last.select("pattern", "bucket"), "pattern", "left").join(fitting, "pattern", "left")
-    plan = plan.select("pattern", "whole", "bucket", "taken", F.lit(buckets).alias("buckets"), F.lit(seed).alias("seed"))
-    return _sized_broadcast(plan, len(quotas_of))
+    last = {r["pattern"]: (r["bucket"], r["left"]) for r in last.collect()}
+    plan = spark.createDataFrame([(p, whole, last.get(p, (None,))[0], buckets[p], seed) for p, (whole, _) in quotas_of.items()],
+                                 "pattern string, whole int, bucket bigint, buckets bigint, seed int")
+    return _sized_broadcast(plan.join(_fitting(rows, buckets, last), "pattern", "left"), len(sums))
 
 
 def _sized_broadcast(df: DataFrame, rows: int) -> DataFrame:

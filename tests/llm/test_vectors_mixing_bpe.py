@@ -76,6 +76,18 @@ def test_mixture_meets_targets(spark):
     assert sorted(map(str, got.collect())) == sorted(map(str, again.collect()))
 
 
+def test_small_source_beside_a_large_one_is_filled(spark):
+    small = F.col("id") < 40
+    docs = spark.range(100_040).select(F.col("id").alias("doc_id"), F.array(F.when(small, "small").otherwise("large")).alias("sources"),
+                                       F.when(small, 20 + F.col("id") * 7 % 31).otherwise(3 + F.col("id") % 400).alias("size"))
+    targets = {"small": 700, "large": 9_999_991}
+    got = mixing.with_copies(docs, mixing.mixture_plan(docs, targets))
+    sums = got.groupBy(F.col("sources")[0].alias("source")).agg(
+        F.sum(F.col("size") * F.col("copies")).alias("taken"), F.min(F.when(F.col("copies") == 0, F.col("size"))).alias("least"))
+    for row in sums.collect():
+        assert 0 <= targets[row.source] - row.taken < row.least
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
 def test_encoding_round_trip(spark):
     definition = tokenizer_definition()
