@@ -7,7 +7,8 @@ shingle sets.
 
 Documents with equal shingle sets count as one from the start.  In each band bucket every document is first compared
 with the smallest one.  Only where a bucket still holds several components are documents outside the smallest one's
-component compared with all others, in blocks, until one link to each other component is confirmed.
+component compared with all others, until confirmed links join them.  Two blocks of documents meet in one cell, so a
+task holds no more than two blocks however large the bucket is.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ REGISTERS = 128
 BAND = 4
 MANTISSA = 10
 HASHED_BYTES = 1_000_000
-# Documents of a bucket's main component that meet its other documents in one task.
+# Documents in a block of a large bucket, on average.
 BLOCK_DOCS = 2000
 # Tables of ids are broadcast up to this many rows, about 50 MB.
 BROADCAST_IDS = 2_000_000
@@ -126,13 +127,14 @@ def similar(a: np.ndarray, b: np.ndarray, threshold: float) -> bool:
 
 
 def _outside_links(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """For each document outside a block's main component, one confirmed link to each other component.
+    """Confirmed links that join documents outside a cell's main component with all that they reach in the cell.
 
     Sketches rule most pairs out; a pair is looked at only in the first band that it shares.
     """
-    for table in whole_groups(batches, "block"):
-        keys, docs, parts, sizes, band = (table[c].to_numpy() for c in ("block", "doc", "component", "size", "number"))
-        main, sets = table["main"].to_numpy(), table["set"]
+    for table in whole_groups(batches, "cell"):
+        keys, docs, sizes, band, block, own = (
+            table[c].to_numpy() for c in ("cell", "doc", "size", "number", "block", "own"))
+        parts, main, sets = table["component"].to_numpy().copy(), table["main"].to_numpy(), table["set"]
         registers = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
         packed, borders, found = registers.view(np.uint64), group_borders(keys), []
         for start, end in zip(borders[:-1], borders[1:]):
@@ -141,15 +143,36 @@ def _outside_links(batches: Iterable[pa.RecordBatch], threshold: float) -> Itera
                 closeness = estimate(registers[group], registers[i])
                 near = closeness >= least_estimate(sizes[group], sizes[i], threshold)
                 near &= (parts[group] != parts[i]) & ((packed[group] == packed[i]).argmax(axis=1) == band[i])
-                own, linked = np.frombuffer(sets[i].as_py(), np.uint64), set()
+                near &= own[i] | (block[group] != block[i])
+                shingles = np.frombuffer(sets[i].as_py(), np.uint64)
                 for j in start + np.flatnonzero(near)[np.argsort(-closeness[near], kind="stable")]:
-                    if parts[j] not in linked and similar(own, np.frombuffer(sets[j].as_py(), np.uint64), threshold):
-                        linked.add(parts[j])
+                    if parts[j] != parts[i] and similar(shingles, np.frombuffer(sets[j].as_py(), np.uint64), threshold):
+                        parts[group][parts[group] == parts[j]] = parts[i]
                         found.append((docs[i], docs[j]))
         yield pa.RecordBatch.from_arrays([pa.array([int(pair[side]) for pair in found], pa.int64()) for side in (0, 1)],
                                          names=["a", "b"])
 
 
+def _cells(placed: DataFrame) -> DataFrame:
+    """The documents of buckets with several components, dealt to cells in which two blocks of a bucket meet.
+
+    Blocks outside the main component meet all blocks, those of the main component only the blocks outside it.
+    """
+    homes = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                       F.min_by("component", "doc").alias("home")).where("low <> high")
+    main = F.col("component") == F.col("home")
+    counts = placed.join(homes.select("band", "home"), "band").groupBy("band", "home").agg(
+        F.count_if(main).alias("inside"), F.count_if(~main).alias("outside"))
+    inside, outside = (F.ceil(F.col(c) / BLOCK_DOCS).cast("int") for c in ("inside", "outside"))
+    small, place = F.col("inside") + F.col("outside") <= BLOCK_DOCS, F.xxhash64("doc")
+    block = F.when(small, 0).when(main, outside + F.pmod(place, inside)).otherwise(F.pmod(place, outside)).cast("int")
+    last = F.when(small, 0).when(main, outside - 1).otherwise(outside + inside - 1)
+    rows = placed.join(counts, "band").select("doc", "component", "number", "band", main.alias("main"), block.alias("block"),
+                                              F.explode(F.sequence(F.lit(0), last)).alias("other"))
+    return rows.select("doc", "component", "number", "main", "block", (F.col("block") == F.col("other")).alias("own"),
+                       F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("cell"))
+
+
 def _sets_of(ids: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """(doc, set): the full shingle sets of the documents in ``ids``, stored."""
     ids = stored(ids.distinct(), "minhash-ids")
@@ -220,17 +243,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     parts = connected(links).withColumnRenamed("node", "doc")
     placed = stored(keys.join(parts, "doc", "left").withColumn("component", F.coalesce("component", "doc")),
                     "minhash-placed")
-    open_buckets = placed.groupBy("band").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
-        F.min_by("component", "doc").alias("home")).where("low <> high")
-    blocks = F.ceil(F.col("n") / BLOCK_DOCS).cast("int")
-    main = F.col("component") == F.col("home")
-    own = F.when(main, F.array(F.pmod(F.xxhash64("doc"), blocks).cast("int"))).otherwise(F.sequence(F.lit(0), blocks - 1))
-    rows = stored(placed.join(open_buckets.select("band", "n", "home"), "band").select(
-        "doc", "component", "number", main.alias("main"), "band", F.explode(own).alias("part")), "minhash-open")
+    rows = stored(_cells(placed), "minhash-open")
     rows = rows.join(sketch_of, "doc").join(_sets_of(rows.select("doc"), texts, width), "doc")
-    rows = rows.withColumn("block", F.xxhash64("band", "part")).drop("band", "part")
-    more = rows.repartition("block").sortWithinPartitions("block").mapInArrow(outside, "a bigint, b bigint")
+    more = rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(outside, "a bigint, b bigint")
     more = stored(more.distinct(), "minhash-links")
 
     parts = connected(links.unionByName(more)).withColumnRenamed("node", "first")

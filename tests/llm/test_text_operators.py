@@ -100,6 +100,26 @@ def test_near_duplicates(docs, rows):
     assert {r.doc: r["size"] for r in got} == {i: len(s) for i, s in sets}
 
 
+def test_blocks_of_a_large_bucket_meet_in_one_cell_each(spark, monkeypatch):
+    monkeypatch.setattr(minhash_dedup, "BLOCK_DOCS", 20)
+    placed = spark.range(300).selectExpr("id doc", "if(id < 100, 0, id) component", "0 number", "5L band")
+    cells = {}
+    for row in minhash_dedup._cells(placed).collect():
+        cells.setdefault(row.cell, []).append(row)
+    assert max(map(len, cells.values())) <= 80
+    met = [(a.doc, b.doc) for rows in cells.values() for a in rows for b in rows
+           if a.doc < b.doc and not (a.main and b.main) and (a.own or a.block != b.block)]
+    assert len(met) == len(set(met)) == 300 * 299 // 2 - 100 * 99 // 2
+
+
+def test_near_duplicates_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(minhash_dedup, "BLOCK_DOCS", 4)
+    shared = " ".join(f"s{i}" for i in range(200))
+    docs = [(i, shared + "".join(f" d{i % 30}x{k}" for k in range(100)) + f" e{i}") for i in range(90)]
+    got = minhash_dedup.near_duplicates(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()
+    assert {r.doc: r.component for r in got} == {i: i % 30 for i in range(90)}
+
+
 def test_sketches_estimate_similarity():
     random = np.random.default_rng(1)
     pool = random.integers(0, 1 << 63, 3000, dtype=np.uint64) * np.uint64(2)
