@@ -4,7 +4,8 @@ Every window of ``width`` consecutive words gets a Rabin-Karp hash.  Windows tra
 *minimizer*, the smallest hash among their ``ANCHOR_WORDS``-word pieces: equal windows meet there, and so do most
 neighbours, so a run of windows costs one row and its repeated part comes back as one interval.  Windows that a
 document of the same input batch repeats are settled before the shuffle, which keeps a passage shared by a large part
-of all documents from gathering in one task.  Intervals of one document merge into maximal ones.
+of all documents from gathering in one task.  A shorter common passage gives many different windows with one minimizer;
+these travel by their own hash instead.  Intervals of one document merge into maximal ones.
 
 Hashes have 64 bits: among n different windows about n**2 / 2**65 pairs collide.
 """
@@ -26,6 +27,8 @@ ANCHOR_WORDS = 8
 CHARS_PER_PARTITION = 48_000_000
 # Texts whose common windows are settled together before the shuffle; a task needs about 20 times this memory.
 SETTLED_BYTES = 8_000_000
+# Minimizers of more windows than this do not decide where their windows go.
+COMMON_WINDOWS = 500_000
 # One row per run of windows: their hashes, or none where [start, end) is already known to repeat.
 RUNS_TYPE = "anchor bigint, doc bigint, content bigint, start bigint, end bigint, windows binary"
 REPEATS_TYPE = "doc bigint, content bigint, start bigint, end bigint"
@@ -44,7 +47,8 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1:width - 1 + n])
 
 
-def _batch_runs(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
+def _batch_runs(batch: pa.RecordBatch, width: int, common: np.ndarray) -> pa.RecordBatch:
+    """Runs of windows by anchor: their minimizer, or the window's own hash if the minimizer is in ``common``."""
     docs = batch.column("doc").to_numpy(zero_copy_only=False)
     batch = batch.take(pa.array(np.argsort(docs, kind="stable")))
     docs, contents = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc", "content"))
@@ -54,6 +58,8 @@ def _batch_runs(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
     row = np.repeat(np.arange(len(docs)), np.diff(offsets))[:len(windows)]
     at = np.flatnonzero(np.arange(len(windows)) + width <= offsets[row + 1])
     windows, anchors, row = windows[at], anchors[at], row[at]
+    if len(common):
+        anchors = np.where(np.isin(anchors, common), windows, anchors)
 
     # Rows are in order of doc, so the first row of a window has its smallest doc in this batch.
     _, first, group = np.unique(windows, return_index=True, return_inverse=True)
@@ -72,6 +78,23 @@ def _batch_runs(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
     ], names=["anchor", "doc", "content", "start", "end", "windows"])
 
 
+def _common_anchors(rows: DataFrame, width: int) -> np.ndarray:
+    """Minimizers that more than ``COMMON_WINDOWS`` windows would follow into one task."""
+    none = np.zeros(0, np.uint64)
+
+    def counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in batch_slices(batch, "text", SETTLED_BYTES):
+                runs = _batch_runs(part, width, none)
+                runs = runs.filter(runs.column("windows").is_valid())
+                n = pc.divide(pc.binary_length(runs.column("windows")), 8).cast(pa.int64())
+                yield pa.RecordBatch.from_arrays([runs.column("anchor"), n], names=["anchor", "n"])
+
+    found = rows.mapInArrow(counts, "anchor bigint, n bigint").groupBy("anchor").agg(F.sum("n").alias("n"))
+    found = found.where(F.col("n") > COMMON_WINDOWS).select("anchor").collect()
+    return np.array([r["anchor"] for r in found], np.int64).view(np.uint64)
+
+
 def _partition_repeats(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Intervals whose windows also start in a document with a smaller id, for one partition of runs."""
     open_runs = []
@@ -128,10 +151,12 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc"), F.xxhash64(text).alias("content"),
                        F.col(text).alias("text")).where("doc is not null and text is not null")
 
+    common = _common_anchors(rows, width)
+
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in batch_slices(batch, "text", SETTLED_BYTES):
-                yield _batch_runs(part, width)
+                yield _batch_runs(part, width, common)
 
     def repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _partition_repeats(batches, width)

@@ -66,6 +66,21 @@ def test_passages(docs, rows):
     assert {r.row for r in got} == {"clash"}
 
 
+def test_windows_around_a_common_short_passage_spread(spark, docs, monkeypatch):
+    expected = sorted(map(str, passage_dedup.without_repeated_passages(docs).collect()))
+    monkeypatch.setattr(passage_dedup, "COMMON_WINDOWS", 20)
+    assert sorted(map(str, passage_dedup.without_repeated_passages(docs).collect())) == expected
+    shared = " ".join(f"s{i}" for i in range(25))
+    texts = [(i, i, " ".join(f"a{i}x{k}" for k in range(60)) + f" {shared} " + " ".join(f"b{i}x{k}" for k in range(60)))
+             for i in range(50)]
+    rows = spark.createDataFrame(texts, "doc bigint, content bigint, text string")
+    runs = passage_dedup._batch_runs(rows.toArrow().combine_chunks().to_batches()[0], 50, passage_dedup._common_anchors(rows, 50))
+    windows = {}
+    for anchor, hashes in zip(runs["anchor"].to_pylist(), runs["windows"].to_pylist()):
+        windows[anchor] = windows.get(anchor, 0) + len(hashes) // 8
+    assert max(windows.values()) <= 50
+
+
 @pytest.mark.parametrize("batches", [1, 5])
 def test_lines(docs, rows, batches):
     got = line_dedup.without_repeated_lines(docs, batches=batches).collect()
