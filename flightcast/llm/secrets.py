@@ -48,8 +48,7 @@ def _literal_score(literal: str) -> float:
     """Up to 0.4: random-looking literals have many different characters of several classes."""
     if len(literal) < 6 or " " in literal or PLACEHOLDERS.match(literal):
         return -1.0
-    counts = Counter(literal[:256])
-    total = sum(counts.values())
+    counts, total = Counter(literal), len(literal)
     bits = -sum(n / total * math.log2(n / total) for n in counts.values())
     classes = sum(bool(re.search(p, literal)) for p in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
     return min(0.4, 0.05 * bits + 0.05 * classes)

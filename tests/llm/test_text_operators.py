@@ -164,6 +164,13 @@ def test_secrets(spark):
     assert found == {1: [("literal", "q7Zr!x92LmPv"), ("assign", "API_KEY: abc123"), ("literal", "Tr0ub4dor&3x")], 2: []}
 
 
+def test_long_secret_with_a_uniform_beginning():
+    # A made-up credential.
+    literal = "z" * 256 + "q7Zr!x92LmPvT4#kWd8&" * 40
+    found = secrets.find_secrets(f'signing = "{literal}"', 0.6)
+    assert [(s["kind"], s["end"] - s["start"]) for s in found] == [("literal", len(literal))]
+
+
 def test_toxicity_finds_exact_neighbours(spark):
     random = np.random.default_rng(2)
     idf = {f"t{i}": 1.0 + i / 10 for i in range(12)}
