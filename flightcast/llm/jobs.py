@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightcast.llm import (bpe, line_dedup, minhash_dedup, mixing, passage_dedup, personal_data, secrets, spans,
-                            topk_search, toxicity, vector_dedup)
+from flightcast.llm import (bpe, conversation_repair, line_dedup, minhash_dedup, mixing, passage_dedup, personal_data,
+                            secrets, spans, topk_search, toxicity, vector_dedup)
 from flightcast.llm.storage import stored
 from flightcast.llm.vectors import usable_vectors
 from flightcast.llm.words import word_count
@@ -127,3 +127,14 @@ def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = usable_vectors(read(spark, folder, "embeddings"), "vec_id", "embedding").select(
         F.col("id").alias("vec_id"), F.transform("vector", lambda x: F.floor(x * 1024)).alias("embedding"))
     return topk_search.best_matches(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def repair_conversations(rows: DataFrame) -> DataFrame:
+    """Per conversation of (conv_id, turn, role, text) rows: faults, cheapest edits and the repaired text's digest."""
+    turns = conversation_repair.collapsed_turns(rows, "conv_id", "turn", "role", "text")
+    repairs = stored(conversation_repair.find_repairs(turns), "conversation-repairs")
+    digests = conversation_repair.text_digests(conversation_repair.repaired_turns(turns, repairs))
+    found = repairs.join(digests.withColumnRenamed("conversation", "conv"), F.col("conversation").eqNullSafe(F.col("conv")),
+                         "left")
+    digest = F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256")
+    return found.select(F.col("conversation").alias("conv_id"), *conversation_repair.COUNTS, "audit", digest)
