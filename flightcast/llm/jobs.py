@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightcast.llm import (bpe, conversation_repair, line_dedup, minhash_dedup, mixing, passage_dedup, personal_data,
-                            secrets, spans, topk_search, toxicity, vector_dedup)
+from flightcast.llm import (bpe, conversation_repair, language_model, line_dedup, minhash_dedup, mixing, passage_dedup,
+                            personal_data, ranked_search, secrets, spans, topk_search, toxicity, vector_dedup)
 from flightcast.llm.storage import stored
 from flightcast.llm.vectors import usable_vectors
 from flightcast.llm.words import word_count
@@ -138,3 +138,21 @@ def repair_conversations(rows: DataFrame) -> DataFrame:
                          "left")
     digest = F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256")
     return found.select(F.col("conversation").alias("conv_id"), *conversation_repair.COUNTS, "audit", digest)
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best by its words."""
+    found = ranked_search.ranked_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"), "doc_id",
+                                           "text", "item_id", "text", k=10)
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("doc").alias("doc_id"), "score")
+
+
+def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: tokens, and log10 probabilities by word counts and by a model that six sevenths of them train."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    model = language_model.fit(docs.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), language_model.log_probability(F.col("text"), model).alias("lm"))
+    return scored.select("doc_id", "held_out", F.col("lm.tokens").alias("n_tokens"), F.col("lm.known").alias("n_known"),
+                         F.lit(model.words.tokens).cast("bigint").alias("train_tokens"),
+                         F.col("lm.base").alias("base_score"), F.col("lm.score").alias("score"))
