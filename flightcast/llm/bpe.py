@@ -2,8 +2,8 @@
 
 No merge can join two bytes that stand side by side in no vocabulary token, so every such byte pair is a certain
 cut: the fragments between the cuts are encoded on their own and their ids concatenated.  White space is such a cut
-too, because the vocabulary's splitting rule drops it.  Words repeat a lot, so each Python worker keeps the ids of
-those that it has met.
+too, because the vocabulary's splitting rule drops it.  Words repeat a lot, so each task keeps the ids of those that it
+has met.
 """
 
 from __future__ import annotations
@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
+from flightcast.llm.storage import give_back_memory
 from flightcast.llm.words import SLICE_BYTES, WHITE_SPACE, batch_slices
 
-# Entries that a worker keeps before it starts afresh; bounds on memory that never change a result.
-KEPT_WORDS = 200_000
-KEPT_PIECES = 50_000
+# Entries that a task keeps before it starts afresh; bounds on memory that never change a result.
+KEPT_ENTRIES = 150_000
 
 
 class BoundaryEncoder:
@@ -36,9 +36,11 @@ class BoundaryEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.names = {i: name for name, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
-        self.kept: dict[str, tuple[bytes, str]] = {}  # words with their ids and decoded text
-        self.kept_pieces: dict[str, list[str]] = {}  # pieces beyond ASCII with their words
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self._tokens = {i: (i.to_bytes(4, "little"), name) for name, i in vocabulary.items()}
+        self._model = self.tokenizer.model
+        self.kept: dict[str, tuple[bytes, str]] = {}  # pieces with their ids and decoded text
+        self.kept_words: dict[str, tuple[bytes, str]] = {}
         self._spec = spec["model"]
         self._normalizing = [step["type"] for step in (spec["normalizer"] or {}).get("normalizers", [])]
         steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
@@ -70,9 +72,13 @@ class BoundaryEncoder:
 
     def _word(self, word: str) -> tuple[bytes, str]:
         *inner, last = self.fragments(word)
-        tokens = [token for fragment in inner for token in self.inner_model.tokenize(fragment)]
-        ids = [token.id for token in (*tokens, *self.tokenizer.model.tokenize(last))]
-        return b"".join([i.to_bytes(4, "little") for i in ids]), " ".join([self.names[i] for i in ids])
+        ids = [token.id for token in self._model.tokenize(last)]
+        if inner:
+            ids = [token.id for fragment in inner for token in self.inner_model.tokenize(fragment)] + ids
+        if len(ids) == 1:
+            return self._tokens[ids[0]]
+        tokens = [self._tokens[i] for i in ids]
+        return b"".join([code for code, _ in tokens]), " ".join([name for _, name in tokens])
 
     @cached_property
     def _plain_words(self) -> re.Pattern | None:
@@ -80,23 +86,26 @@ class BoundaryEncoder:
         steps = self._normalizing == ["NFC", "Replace", "Lowercase"] and self._splitting
         return regex.compile(steps[0]["pattern"]["Regex"]) if steps else None
 
-    def _words(self, text: str) -> list[str]:
-        if self._plain_words and _PLAIN.fullmatch(text):
-            return self._plain_words.findall(text.lower())
-        words = []
-        for piece in _ASCII_SPACE.split(text):
-            if self._plain_words and _PLAIN.fullmatch(piece):
-                words += self._plain_words.findall(piece.lower())
-                continue
-            found = self.kept_pieces.get(piece)
-            if found is None:
-                if len(self.kept_pieces) >= KEPT_PIECES:
-                    self.kept_pieces.clear()
-                normal = self.tokenizer.normalizer.normalize_str(piece)
-                found = [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
-                self.kept_pieces[piece] = found
-            words += found
-        return words
+    @staticmethod
+    def _kept(kept: dict[str, tuple[bytes, str]], key: str, encode) -> tuple[bytes, str]:
+        found = kept.get(key)
+        if found is None:
+            if len(kept) >= KEPT_ENTRIES:
+                kept.clear()
+            found = kept[key] = encode(key)
+        return found
+
+    def _piece(self, piece: str) -> tuple[bytes, str]:
+        """Ids and decoded text of a piece without ASCII white space, which may hold several words."""
+        if self._plain_words and piece.isascii() and piece.isprintable():
+            words = self._plain_words.findall(piece.lower())
+        else:
+            normal = self.tokenizer.normalizer.normalize_str(piece)
+            words = [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+        encoded = [self._kept(self.kept_words, word, self._word) for word in words]
+        if len(encoded) == 1:
+            return encoded[0]
+        return b"".join([ids for ids, _ in encoded]), " ".join([decoded for _, decoded in encoded])
 
     @cached_property
     def _special_pattern(self) -> re.Pattern | None:
@@ -110,28 +119,15 @@ class BoundaryEncoder:
         kept = self.kept
         for i, part in enumerate(parts):
             if i % 2:
-                encoded.append((self.specials[part].to_bytes(4, "little"), part))
+                encoded.append(self._tokens[self.specials[part]])
                 continue
-            for word in self._words(part):
-                found = kept.get(word)
-                if found is None:
-                    if len(kept) >= KEPT_WORDS:
-                        kept.clear()
-                    found = kept[word] = self._word(word)
-                encoded.append(found)
-        return b"".join([ids for ids, _ in encoded]), " ".join([decoded for _, decoded in encoded])
+            for piece in _ASCII_SPACE.split(part):
+                encoded.append(kept.get(piece) or self._kept(kept, piece, self._piece))
+        # Pieces of characters that normalizing removes have no ids.
+        return b"".join([ids for ids, _ in encoded]), " ".join([decoded for ids, decoded in encoded if ids])
 
 
-_PLAIN = re.compile(r"[\x09-\x0d\x20-\x7e]*")
 _ASCII_SPACE = re.compile("[" + re.escape(WHITE_SPACE.decode()) + "]+")
-_encoders: dict[str, BoundaryEncoder] = {}
-
-
-def _encoder(definition: str) -> BoundaryEncoder:
-    """One encoder for each vocabulary and Python worker."""
-    if definition not in _encoders:
-        _encoders[definition] = BoundaryEncoder(definition)
-    return _encoders[definition]
 
 
 def with_tokens(docs: DataFrame, definition: str, text: str = "text", into: str = "tokens") -> DataFrame:
@@ -144,7 +140,8 @@ def with_tokens(docs: DataFrame, definition: str, text: str = "text", into: str
 
     @F.arrow_udf("struct<ids:binary,decoded:string>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(shared.value)
+        give_back_memory()
+        encoder = BoundaryEncoder(shared.value)  # freed with the task, since workers live on
         for texts in batches:
             # Ids take more room than their text, so results go back in small parts.
             for part in batch_slices(pa.record_batch([texts], names=["text"]), "text", SLICE_BYTES):

@@ -47,7 +47,7 @@ class FlowNetwork:
         while queue:
             node = queue.popleft()
             waiting.discard(node)
-            for i in self.out[node]:
+            for i in self.out.get(node, ()):
                 to, free, price = self.arcs[i]
                 if free > 0 and cost[node] + price < cost.get(to, float("inf")):
                     cost[to], via[to] = cost[node] + price, i

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.3
+# Matches of one text whose positions are added up together.
+BLOCK = 256
 SPANS_TYPE = "array<struct<kind:string,start:bigint,end:bigint,score:double>>"
 
 
@@ -74,25 +76,51 @@ KINDS = (
 )
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(sizes: Column, start: Column) -> Column:
+    """For each size the sum of ``start`` and all sizes up to it."""
+    def step(sums: Column, size: Column) -> Column:
+        return F.array_append(sums, F.element_at(sums, -1) + size)
+
+    return F.slice(F.aggregate(sizes, F.array(start), step), F.lit(2), F.size(sizes))
+
+
+def _ends(sizes: Column) -> Column:
+    """Running sums of ``sizes``, in blocks: an array that grows by one copies all it holds each time."""
+    zero = F.lit(0).cast("bigint")
+
+    def joined(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, zero, lambda total, size: total + size))
+        starts = F.concat(F.array(zero), _running(totals, zero))
+        return F.flatten(F.zip_with(blocks, F.slice(starts, F.lit(1), F.size(blocks)), _running))
+
+    numbers = F.sequence(F.lit(0), F.floor((F.size(sizes) - 1) / BLOCK).cast("int"))
+    return _let(F.transform(numbers, lambda i: F.slice(sizes, i * BLOCK + 1, F.lit(BLOCK))), joined)
+
+
 def _spans_of(text: Column, kind: Kind, threshold: float) -> Column:
     """Confirmed spans of one kind, leftmost first; the texts between the matches give the positions."""
-    gaps = F.split(text, kind.pattern, -1)
-    pieces = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("hit"),
-                          F.slice(gaps, F.lit(2), F.length(text) + 1).alias("next"))
-
-    def step(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.length(piece["gap"])
-        end = start + F.coalesce(F.length(piece["hit"]), F.lit(0))
+    def span(piece: Column) -> Column:
         nearby = F.concat_ws(" ", F.right(piece["gap"], F.lit(CONTEXT_CHARS)), F.left(piece["next"], F.lit(CONTEXT_CHARS)))
         score = F.lit(kind.score) + F.when(F.lower(nearby).rlike(rf"\b(?:{kind.context})"), CONTEXT_BONUS).otherwise(0.0)
-        span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
-        found = piece["hit"].isNotNull() & kind.valid(piece["hit"]) & (score >= threshold)
-        return F.struct(end.alias("at"),
-                        F.when(found, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
-
-    none = F.array().cast(SPANS_TYPE)
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans"))
-    return F.when(text.rlike(kind.hint), F.aggregate(pieces, start, step, lambda state: state["spans"])).otherwise(none)
+        return F.struct(F.lit(kind.name).alias("kind"), (piece["end"] - F.length(piece["hit"])).alias("start"),
+                        piece["end"].alias("end"), score.alias("score"))
+
+    def spans(found: Column) -> Column:
+        gaps, hits = found["gaps"], found["hits"]
+        lengths = F.zip_with(gaps, hits, lambda gap, hit: (F.length(gap) + F.coalesce(F.length(hit), F.lit(0))).cast("bigint"))
+        pieces = F.arrays_zip(gaps.alias("gap"), hits.alias("hit"), F.slice(gaps, F.lit(2), F.size(gaps)).alias("next"),
+                              _let(lengths, _ends).alias("end"))
+        valid = F.filter(pieces, lambda piece: piece["hit"].isNotNull() & kind.valid(piece["hit"]))
+        return F.filter(F.transform(valid, span), lambda s: s["score"] >= threshold).cast(SPANS_TYPE)
+
+    found = F.struct(F.split(text, kind.pattern, -1).alias("gaps"),
+                     F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("hits"))
+    return F.when(text.rlike(kind.hint), _let(found, spans)).otherwise(F.array().cast(SPANS_TYPE))
 
 
 def with_personal_data(docs: DataFrame, text: str = "text", into: str = "personal_data",

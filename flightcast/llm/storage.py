@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import math
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,3 +39,11 @@ def from_row(joined: DataFrame, df: DataFrame, column: Column, into: str) -> Dat
     """The columns of ``df`` out of ``row``, with ``column`` added as ``into`` or in place of it."""
     result = joined.select("row", column.alias("result"))
     return result.select(*[F.col("row")[c].alias(c) for c in df.columns if c != into], F.col("result").alias(into))
+
+
+def give_back_memory() -> None:
+    """Return what earlier tasks of this Python worker have freed to the system, where its C library can do that."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)

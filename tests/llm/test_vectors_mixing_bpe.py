@@ -102,3 +102,8 @@ def test_encoding_round_trip(spark):
         assert row.tokens.decoded == library.decode(ids, skip_special_tokens=False)
     encoder = bpe.BoundaryEncoder(definition)
     assert all("".join(encoder.fragments(w)) == w for w in ("qzxj", "the", "ĠÃ©q"))
+
+
+def test_mixing_an_empty_table(spark):
+    docs = spark.createDataFrame([], "doc_id bigint, sources array<string>, size bigint")
+    assert mixing.with_copies(docs, mixing.mixture_plan(docs, {})).count() == 0
