@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightcast.config import work_dir
 from flightcast.operators import linear
-from flightcast.plans import models
+from flightcast.plans import boosted, models
 from flightcast.sources.tables import read_table
 
 
@@ -60,34 +60,40 @@ def tuned_linear_model(spark: SparkSession, folder: str) -> DataFrame:
 def boosted_model(spark: SparkSession, folder: str) -> DataFrame:
     """Boosted-tree arrival-delay regression on the full feature table."""
     flights, weather, holidays = _t(spark, folder, "flights", "weather", "holidays")
-    return models.boosted_model(spark, flights, weather, holidays, work_dir(spark, "boosted_model"))
+    return boosted.boosted_model(spark, flights, weather, holidays, work_dir(spark, "boosted_model"))
 
 
 def delay_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Boosted-tree late-arrival classifier on the full feature table."""
     flights, weather, holidays = _t(spark, folder, "flights", "weather", "holidays")
-    return models.delay_classifier(spark, flights, weather, holidays, work_dir(spark, "delay_classifier"))
+    return boosted.delay_classifier(spark, flights, weather, holidays, work_dir(spark, "delay_classifier"))
 
 
 def early_stopping(spark: SparkSession, folder: str) -> DataFrame:
     """Validation error per boosting round and the chosen round."""
     flights, weather, holidays = _t(spark, folder, "flights", "weather", "holidays")
-    return models.early_stopping(spark, flights, weather, holidays)
+    return boosted.early_stopping(spark, flights, weather, holidays)
 
 
 def parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Validation R² of one-at-a-time changes to the boosted-tree settings."""
     flights, weather, holidays = _t(spark, folder, "flights", "weather", "holidays")
-    return models.parameter_sweep(spark, flights, weather, holidays)
+    return boosted.parameter_sweep(spark, flights, weather, holidays)
 
 
 def score_schedule(spark: SparkSession, folder: str) -> DataFrame:
     """Arrival-delay forecasts for every scheduled flight."""
     flights, schedule, holidays = _t(spark, folder, "flights", "flights_test", "holidays")
-    return models.score_schedule(spark, flights, schedule, holidays, work_dir(spark, "score_schedule"))
+    return boosted.score_schedule(spark, flights, schedule, holidays, work_dir(spark, "score_schedule"))
 
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions of the saved and the reloaded schedule model, side by side."""
     flights, schedule, holidays = _t(spark, folder, "flights", "flights_test", "holidays")
-    return models.model_roundtrip(spark, flights, schedule, holidays, work_dir(spark, "model_roundtrip"))
+    return boosted.model_roundtrip(spark, flights, schedule, holidays, work_dir(spark, "model_roundtrip"))
+
+
+def backtest_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of the week-ahead delay forecast in each quarter of 2019."""
+    flights, holidays = _t(spark, folder, "flights", "holidays")
+    return boosted.backtest_forecast(spark, flights, holidays, work_dir(spark, "backtest_forecast"))

@@ -13,11 +13,9 @@ import os
 from typing import Sequence
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, StringType, StructField,
@@ -25,17 +23,14 @@ from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, S
 
 from flightcast.config import materialize
 from flightcast.functions.dates import date_ordinal
-from flightcast.functions.labels import late_label
 from flightcast.operators import linear, metrics
-from flightcast.operators.boosting import BoostParams, fit_boosted, early_stopped, prepare, validation_r2
 from flightcast.operators.cleaning import impute
-from flightcast.plans.features import (BOOSTED, LABEL, LINEAR, SCHEDULE_KNOWN, TUNED_LINEAR, FeatureSet,
-                                       feature_table, with_split_hash)
+from flightcast.plans.artifacts import summary, write
+from flightcast.plans.features import LABEL, LINEAR, TUNED_LINEAR, FeatureSet, feature_table, with_split_hash
 from flightcast.schemas import ID_COLUMNS
 
 SEED = 17
-BOOSTED_TRAIN_SHARE = 0.75
-EARLY_STOP_VALID_SHARE = 0.2
+TRAIN_SHARE = 0.75
 # Grid of the tuned linear model: penalty x strength x loss.
 GRID_PENALTIES = ["l2", "l1", "elasticnet"]
 GRID_ALPHAS = [0.0001, 0.001, 0.01]
@@ -43,28 +38,9 @@ GRID_LOSSES = [linear.SQUARED, linear.HUBER, linear.EPS_INSENSITIVE, linear.SQ_E
 GRID_EPSILON = 0.1
 GRID_FOLDS = 5
 SCHEDULE_FEATURES = ["crs_elapsed_time", "distance", "crs_dep_time", "fl_date_ordinal"]
-# One-at-a-time settings tried by the parameter sweep.
-SWEEP = [("max_depth", [4, 6, 8, 10]), ("subsample", [0.5, 0.75, 1.0]), ("colsample", [0.3, 0.5, 0.8]),
-         ("eta", [0.05, 0.1, 0.3])]
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def _summary(spark: SparkSession, row: dict, schema: StructType, path: str) -> DataFrame:
-    """Write a one-row summary of computed figures and return it as read from storage."""
-    values = tuple(_plain(row[f.name]) for f in schema.fields)
-    return _write(spark.createDataFrame([values], schema), path)
-
-
-def _plain(value):
-    """A Python scalar for a NumPy scalar (Spark's row converter accepts only the former)."""
-    return value.item() if isinstance(value, np.generic) else value
-
-
-def _is_train(share: float) -> F.Column:
+def is_train(share: float) -> F.Column:
     return F.col("split_u") < F.lit(share)
 
 
@@ -81,8 +57,8 @@ def ols_pipeline(features: Sequence[str], label: str, scale: bool = True) -> Pip
 def fit_and_score_ols(rows: DataFrame, features: Sequence[str], label: str, train_share: float,
                       out: str) -> dict:
     """Split, fit least squares on training rows, score both sides; writes split, model and metrics."""
-    rows = rows.withColumn("split", F.when(_is_train(train_share), "train").otherwise("test"))
-    _write(rows.select(*[c for c in ID_COLUMNS if c in rows.columns], "split_u", "split"),
+    rows = rows.withColumn("split", F.when(is_train(train_share), "train").otherwise("test"))
+    write(rows.select(*[c for c in ID_COLUMNS if c in rows.columns], "split_u", "split"),
            os.path.join(out, "split"))
     train = rows.where("split = 'train'")
     model = ols_pipeline(features, label).fit(train)
@@ -108,13 +84,13 @@ def baseline_model(spark: SparkSession, flights: DataFrame, out: str) -> DataFra
         "crs_arr_time", "crs_elapsed_time", "distance", LABEL)
     train_share = 0.8
     rows = materialize(rows)
-    rows = impute(rows, [LABEL, "crs_elapsed_time"], fitted_on=rows.where(_is_train(train_share)))
+    rows = impute(rows, [LABEL, "crs_elapsed_time"], fitted_on=rows.where(is_train(train_share)))
     rows = rows.na.drop(subset=[LABEL, *BASELINE_FEATURES])
     result = fit_and_score_ols(rows, BASELINE_FEATURES, LABEL, train_share, out)
-    return _summary(spark, result, METRIC_SCHEMA, os.path.join(out, "metrics"))
+    return summary(spark, result, METRIC_SCHEMA, os.path.join(out, "metrics"))
 
 
-def _labelled(flights: DataFrame, weather: DataFrame, holidays: DataFrame, features: FeatureSet) -> DataFrame:
+def labelled(flights: DataFrame, weather: DataFrame, holidays: DataFrame, features: FeatureSet) -> DataFrame:
     """Feature rows with the label's nulls filled by the trimmed mean of all rows."""
     rows = materialize(feature_table(flights, weather, holidays, features))
     return impute(rows, [LABEL], fitted_on=rows)
@@ -122,12 +98,12 @@ def _labelled(flights: DataFrame, weather: DataFrame, holidays: DataFrame, featu
 
 def linear_model(spark: SparkSession, flights: DataFrame, weather: DataFrame, out: str) -> DataFrame:
     """Thirty-day history, month and weather features; rows with a missing feature dropped; least squares."""
-    train_share = BOOSTED_TRAIN_SHARE
-    rows = _labelled(flights, weather, None, LINEAR)
+    train_share = TRAIN_SHARE
+    rows = labelled(flights, weather, None, LINEAR)
     cols = LINEAR.columns()
     rows = rows.na.drop(subset=[LABEL, *cols])
     result = fit_and_score_ols(rows, cols, LABEL, train_share, out)
-    return _summary(spark, result, METRIC_SCHEMA, os.path.join(out, "metrics"))
+    return summary(spark, result, METRIC_SCHEMA, os.path.join(out, "metrics"))
 
 
 def ols_terms(spark: SparkSession, flights: DataFrame) -> DataFrame:
@@ -239,9 +215,9 @@ def grid_search_rows(spark: SparkSession, rows: DataFrame, features: Sequence[st
     spec = linear.LinearSpec(best[2], best[1], linear.PENALTY_L1_SHARE[best[0]], GRID_EPSILON, None)
     refit = linear.fit_linear(rows, features, LABEL, [spec], max_iter=100, tol=1e-10)
     rows.unpersist()
-    grid_df = _write(spark.createDataFrame(grid, GRID_SCHEMA), os.path.join(out, "grid"))
+    grid_df = write(spark.createDataFrame(grid, GRID_SCHEMA), os.path.join(out, "grid"))
     coef_schema = StructType([StructField("term", StringType()), StructField("coefficient", DoubleType())])
-    _write(spark.createDataFrame([(t, float(v)) for t, v in zip(["intercept", *features], refit[0])],
+    write(spark.createDataFrame([(t, float(v)) for t, v in zip(["intercept", *features], refit[0])],
                                  coef_schema), os.path.join(out, "coefficients"))
     return grid_df, best, refit
 
@@ -264,197 +240,22 @@ TUNED_SCHEMA = StructType([StructField("best_penalty", StringType()), StructFiel
 def tuned_linear_model(spark: SparkSession, flights: DataFrame, weather: DataFrame, holidays: DataFrame,
                        out: str) -> DataFrame:
     """Linear features plus holiday and interaction terms; grid search on training rows; best refit scored on test."""
-    share = BOOSTED_TRAIN_SHARE
-    rows = _labelled(flights, weather, holidays, TUNED_LINEAR)
+    share = TRAIN_SHARE
+    rows = labelled(flights, weather, holidays, TUNED_LINEAR)
     cols = TUNED_LINEAR.columns()
     rows = rows.na.drop(subset=[LABEL, *cols])
-    train = rows.where(_is_train(share))
+    train = rows.where(is_train(share))
     scaled = rows.select("split_u", LABEL, *zscores(train, cols))
     scaled = scaled.withColumn("fold", F.floor(F.col("split_u") / F.lit(share) * GRID_FOLDS).cast("int"))
-    train_rows = scaled.where(_is_train(share))
-    test_rows = linear.spread(scaled.where(~_is_train(share))).cache()
+    train_rows = scaled.where(is_train(share))
+    test_rows = linear.spread(scaled.where(~is_train(share))).cache()
     grid_df, best, theta = grid_search_rows(spark, train_rows, cols, out)
     # The saved model: refit coefficients (written by the grid search) plus the scaling they expect.
-    _write(scaling_stats(train, cols), os.path.join(out, "scaling"))
+    write(scaling_stats(train, cols), os.path.join(out, "scaling"))
     spec = linear.LinearSpec(best[2], best[1], linear.PENALTY_L1_SHARE[best[0]], GRID_EPSILON, None)
     test_score = linear.score_linear(test_rows, cols, LABEL, [spec], theta)[0]
     n_train = train_rows.count()
     test_rows.unpersist()
     row = {"best_penalty": best[0], "best_alpha": best[1], "best_loss": best[2], "cv_mean_r2": best[3],
            "cv_mean_mae": best[4], "test_r2": test_score["r2"], "n_train": n_train, "n_test": test_score["n"]}
-    return _summary(spark, row, TUNED_SCHEMA, os.path.join(out, "metrics"))
-
-
-# --- boosted trees -------------------------------------------------------------------
-
-def boosted_rows(flights: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
-    return _labelled(flights, weather, holidays, BOOSTED)
-
-
-BOOSTED_SCHEMA = StructType([StructField("n_train", LongType()), StructField("n_test", LongType()),
-                             StructField("rounds", IntegerType()), StructField("r2", DoubleType()),
-                             StructField("rmse", DoubleType()), StructField("mae", DoubleType())])
-
-
-def feature_correlations(model: PipelineModel, rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """Pearson correlations among the prepared features and the label (long form), via MLlib."""
-    prepared = model.transform(rows)
-    assembled = VectorAssembler(inputCols=["features", label], outputCol="_corr_in").transform(prepared)
-    matrix = Correlation.corr(assembled, "_corr_in").first()[0].toArray()
-    names = [*features, label]
-    spark = rows.sparkSession
-    data = [(a, b, float(matrix[i, j]) if not np.isnan(matrix[i, j]) else None)
-            for i, a in enumerate(names) for j, b in enumerate(names)]
-    schema = StructType([StructField("col_a", StringType()), StructField("col_b", StringType()),
-                         StructField("r", DoubleType())])
-    return spark.createDataFrame(data, schema)
-
-
-def boosted_model(spark: SparkSession, flights: DataFrame, weather: DataFrame, holidays: DataFrame, out: str,
-                  params: BoostParams = BoostParams()) -> DataFrame:
-    """Boosted regression trees on the full feature table, early-stopped on a validation slice of training rows."""
-    rows = boosted_rows(flights, weather, holidays).where(F.col(LABEL).isNotNull())
-    cols = BOOSTED.columns()
-    train, test = rows.where(_is_train(BOOSTED_TRAIN_SHARE)), rows.where(~_is_train(BOOSTED_TRAIN_SHARE))
-    model, best, _ = fit_boosted(train, cols, LABEL, params, EARLY_STOP_VALID_SHARE,
-                                 train_limit=BOOSTED_TRAIN_SHARE)
-    model.write().overwrite().save(os.path.join(out, "model"))
-    preds = _write(model.transform(test).select(*ID_COLUMNS, LABEL, "prediction"), os.path.join(out, "predictions"))
-    m = metrics.regression_metrics(preds, LABEL, "prediction").first()
-    _write(feature_correlations(model, train, cols, LABEL), os.path.join(out, "correlations"))
-    row = {"n_train": train.count(), "n_test": m["n"], "rounds": best, "r2": m["r2"], "rmse": m["rmse"],
-           "mae": m["mae"]}
-    return _summary(spark, row, BOOSTED_SCHEMA, os.path.join(out, "metrics"))
-
-
-CLASSIFIER_SCHEMA = StructType([StructField(n, t) for n, t in [
-    ("n_test", LongType()), ("auc", DoubleType()), ("accuracy", DoubleType()), ("precision", DoubleType()),
-    ("recall", DoubleType()), ("tp", LongType()), ("fp", LongType()), ("tn", LongType()), ("fn", LongType())]])
-
-
-def delay_classifier(spark: SparkSession, flights: DataFrame, weather: DataFrame, holidays: DataFrame,
-                     out: str, params: BoostParams = BoostParams()) -> DataFrame:
-    """Boosted trees classifying late arrival, early-stopped on validation AUC; scored on test rows."""
-    rows = materialize(feature_table(flights, weather, holidays, BOOSTED).withColumn("late", late_label(F.col(LABEL))))
-    cols = BOOSTED.columns()
-    train, test = rows.where(_is_train(BOOSTED_TRAIN_SHARE)), rows.where(~_is_train(BOOSTED_TRAIN_SHARE))
-    model, best, _ = fit_boosted(train, cols, "late", params, EARLY_STOP_VALID_SHARE, classify=True,
-                                 train_limit=BOOSTED_TRAIN_SHARE)
-    model.write().overwrite().save(os.path.join(out, "model"))
-    scored = model.transform(test).select(*ID_COLUMNS, "late",
-                                          vector_to_array("probability")[1].alias("probability"))
-    probs = _write(scored, os.path.join(out, "probabilities"))
-    _write(metrics.threshold_sweep(probs, "late", "probability"), os.path.join(out, "threshold_sweep"))
-    auc = metrics.roc_auc(probs, "late", "probability").first()
-    cls = metrics.classification_metrics(probs, "late", "probability", 0.5, with_counts=True).first()
-    row = {"n_test": cls["n"], "auc": auc["auc"], **{k: cls[k] for k in
-                                                     ("accuracy", "precision", "recall", "tp", "fp", "tn", "fn")}}
-    return _summary(spark, row, CLASSIFIER_SCHEMA, os.path.join(out, "metrics"))
-
-
-def _early_stop_frames(flights, weather, holidays):
-    rows = boosted_rows(flights, weather, holidays).where(F.col(LABEL).isNotNull())
-    cols = BOOSTED.columns()
-    train = rows.where(_is_train(BOOSTED_TRAIN_SHARE))
-    prep = prepare(train, cols)
-    prepared = prep.transform(train).select("features", LABEL, "split_u").cache()
-    cut = BOOSTED_TRAIN_SHARE * (1 - EARLY_STOP_VALID_SHARE)
-    return prepared, prepared.where(F.col("split_u") < cut), prepared.where(F.col("split_u") >= cut)
-
-
-ROUNDS_SCHEMA = StructType([StructField("round", IntegerType()), StructField("validation_mae", DoubleType()),
-                            StructField("best_round", IntegerType())])
-
-
-def early_stopping(spark: SparkSession, flights: DataFrame, weather: DataFrame, holidays: DataFrame,
-                   params: BoostParams = BoostParams()) -> DataFrame:
-    """Validation MAE per boosting round, up to thirty rounds past the best one."""
-    prepared, fit_rows, valid = _early_stop_frames(flights, weather, holidays)
-    best, curve = early_stopped(fit_rows, valid, LABEL, params)
-    prepared.unpersist()
-    return spark.createDataFrame([(i + 1, float(v), best) for i, v in enumerate(curve)], ROUNDS_SCHEMA)
-
-
-SWEEP_SCHEMA = StructType([StructField("parameter", StringType()), StructField("value", DoubleType()),
-                           StructField("validation_r2", DoubleType()), StructField("rounds", IntegerType())])
-
-
-def parameter_sweep(spark: SparkSession, flights: DataFrame, weather: DataFrame, holidays: DataFrame,
-                    params: BoostParams = BoostParams(), parallelism: int = 4) -> DataFrame:
-    """Validation R² for each one-at-a-time change of depth, row and feature subsampling and learning rate.
-
-    Each setting is early-stopped on validation MAE; its R² is read from the same
-    ensemble at the chosen round.  Settings equal to the defaults are fitted once,
-    and up to ``parallelism`` settings train at the same time (concurrent Spark jobs).
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
-    prepared, fit_rows, valid = _early_stop_frames(flights, weather, holidays)
-    trials = list(dict.fromkeys(params.with_value(name, value) for name, values in SWEEP for value in values))
-
-    def run(trial: BoostParams):
-        best, _, model = early_stopped(fit_rows, valid, LABEL, trial, with_model=True)
-        return trial, (validation_r2(model, valid, LABEL, best), best)
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        done = dict(pool.map(run, trials))
-    prepared.unpersist()
-    out = []
-    for name, values in SWEEP:
-        for value in values:
-            r2, best = done[params.with_value(name, value)]
-            out.append((name, float(value), r2, best))
-    return spark.createDataFrame(out, SWEEP_SCHEMA)
-
-
-# --- scoring the schedule -------------------------------------------------------------
-
-
-
-def schedule_history(flights: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Past flights plus scheduled ones (which carry no measures) as one history table."""
-    return flights.unionByName(schedule, allowMissingColumns=True)
-
-
-def train_schedule_model(flights: DataFrame, schedule: DataFrame, holidays: DataFrame, out: str,
-                         params: BoostParams = BoostParams()) -> tuple[PipelineModel, DataFrame]:
-    """Fit the week-ahead model on all past flights; return it with the schedule's feature rows."""
-    history = with_split_hash(schedule_history(flights, schedule))
-    past = materialize(feature_table(with_split_hash(flights), None, holidays, SCHEDULE_KNOWN, history=history))
-    past = impute(past, [LABEL]).where(F.col(LABEL).isNotNull())
-    cols = SCHEDULE_KNOWN.columns()
-    model, _, _ = fit_boosted(past, cols, LABEL, params, EARLY_STOP_VALID_SHARE, train_limit=1.0)
-    model.write().overwrite().save(os.path.join(out, "model"))
-    future = materialize(feature_table(with_split_hash(schedule), None, holidays, SCHEDULE_KNOWN, history=history))
-    return model, future
-
-
-def score_schedule(spark: SparkSession, flights: DataFrame, schedule: DataFrame, holidays: DataFrame,
-                   out: str) -> DataFrame:
-    """Predicted arrival delay of every scheduled flight from history available a week ahead."""
-    model, future = train_schedule_model(flights, schedule, holidays, out)
-    preds = model.transform(future).select(*ID_COLUMNS, F.col("prediction").alias("predicted_arr_delay"))
-    return _write(preds, os.path.join(out, "predictions"))
-
-
-def model_roundtrip(spark: SparkSession, flights: DataFrame, schedule: DataFrame, holidays: DataFrame,
-                    out: str) -> DataFrame:
-    """Score the schedule with the trained model and with the same model reloaded in a new session.
-
-    The schedule's feature rows are written once with a row id, so both scorings
-    read identical rows; the two predictions are then joined on that id.
-    """
-    model, future = train_schedule_model(flights, schedule, holidays, out)
-    rows_path = os.path.join(out, "schedule_features")
-    _write(future.withColumn("row_id", F.monotonically_increasing_id()), rows_path)
-    stored = spark.read.parquet(rows_path)
-    saved = model.transform(stored).select("row_id", *ID_COLUMNS, F.col("prediction").alias("prediction_saved"))
-    fresh = spark.newSession()
-    reloaded = PipelineModel.load(os.path.join(out, "model"))
-    loaded = reloaded.transform(fresh.read.parquet(rows_path)).select(
-        "row_id", F.col("prediction").alias("prediction_loaded"))
-    saved = _write(saved, os.path.join(out, "predictions_saved"))
-    loaded = _write(loaded, os.path.join(out, "predictions_loaded"))
-    joined = spark.read.parquet(os.path.join(out, "predictions_saved")).join(
-        spark.read.parquet(os.path.join(out, "predictions_loaded")), "row_id")
-    return joined.select(*ID_COLUMNS, "prediction_saved", "prediction_loaded")
+    return summary(spark, row, TUNED_SCHEMA, os.path.join(out, "metrics"))
