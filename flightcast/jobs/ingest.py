@@ -7,11 +7,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from flightcast.config import work_dir
 from flightcast.operators.enrich import clean_weather
-from flightcast.schemas import FLIGHTS, FLIGHTS_TEST, FUEL, HOLIDAYS, PASSENGERS, WEATHER
-from flightcast.sources import ingest
+from flightcast.schemas import EXTRACT_COLUMNS, FLIGHTS, FLIGHTS_TEST, FUEL, HOLIDAYS, PASSENGERS, WEATHER
+from flightcast.sources import ingest, staging
 from flightcast.sources.extract import read_extract, write_extract
 from flightcast.sources.tables import read_table
 
@@ -25,10 +26,24 @@ def extract_flights(spark: SparkSession, folder: str, date_from: str = EXTRACT_F
                     date_till: str = EXTRACT_TILL, carrier: str = EXTRACT_CARRIER) -> DataFrame:
     """Flights of a half-open date range and carrier pattern, staged as headered CSV."""
     out = work_dir(spark, "extract_flights")
-    write_extract(read_table(spark, folder, "flights"), out, date_from, date_till, carrier, months_per_write=4)
-    return read_extract(spark, out)
+    write_extract(read_table(spark, folder, "flights"), out, date_from, date_till, carrier)
+    return read_extract(spark, out, date_from, date_till, carrier)
 
 
+def load_staged_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """All flights staged as one CSV batch for each quarter, then loaded as one typed table."""
+    staged = os.path.join(work_dir(spark, "load_staged_csv"), "staged")
+    flights = read_table(spark, folder, "flights").select(*EXTRACT_COLUMNS)
+    quarter = F.concat_ws("-", F.year("fl_date"), F.quarter("fl_date"))
+    staging.stage_batches(flights, staged, quarter)
+    return staging.load_batches(spark, staged, os.path.join(work_dir(spark, "load_staged_csv"), "table"), flights.schema)
+
+
+# An empty text is a missing value in staged files.
+LOAD_STAGED_CSV_SQL = ("SELECT " + ", ".join(
+    f"nullif({f.name}, '') AS {f.name}" if f.dataType == StringType() else f.name
+    for f in (FLIGHTS[c] for c in EXTRACT_COLUMNS)) + " FROM flights")
+
 EXTRACT_FLIGHTS_SQL = """
 SELECT fl_date, mkt_carrier, mkt_carrier_fl_num, tail_num, op_carrier_fl_num, origin_airport_id, origin,
   origin_city_name, dest_airport_id, dest, dest_city_name, crs_dep_time, dep_time, dep_delay, taxi_out,
@@ -49,7 +64,7 @@ def _flight_ingest(spark, folder, name, schema, with_outcomes, partitioned):
         ingest.write_table(ingest.with_year_month(clean), table, partition_by=("year", "month"))
     else:
         ingest.write_table(clean, table)
-    return spark.read.parquet(table).select(*schema.fieldNames())
+    return ingest.read_clean(spark, table, schema)
 
 
 def ingest_flights(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,8 +121,7 @@ def ingest_passengers(spark: SparkSession, folder: str) -> DataFrame:
     clean = ingest.collapse_repeats(read_table(spark, folder, "passengers"))
     out = os.path.join(work_dir(spark, "ingest_passengers"), "clean")
     ingest.write_table(clean, out, partition_by=("year", "month"))
-    back = spark.read.parquet(out)
-    return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PASSENGERS.fields])
+    return ingest.read_clean(spark, out, PASSENGERS)
 
 
 INGEST_PASSENGERS_SQL = "SELECT DISTINCT * FROM passengers"

@@ -2,10 +2,10 @@
 
 The source can be any flights DataFrame: a Parquet table, or a partitioned JDBC
 read (:func:`read_jdbc_flights`) whose date predicates the database evaluates.
-The extract is written month by month; each month is one atomic Spark write
-into its own ``month=YYYY-MM`` folder with dynamic partition overwrite.  A rerun
-replaces the months it writes, and ``resume=True`` skips months that a stopped
-run already committed, so no row is lost or written twice.
+The extract is written in parts, one folder for each month with its days and carrier
+pattern in the name.  A rerun replaces them, and ``resume=True`` skips parts that a
+stopped run already finished, so no row is lost or written twice.  Reading names the
+range and pattern again and takes exactly their parts, whatever else lies there.
 """
 
 from __future__ import annotations
@@ -67,49 +67,49 @@ def month_starts(start: dt.date, end: dt.date) -> list[dt.date]:
     return months
 
 
-def _finished_parts(spark: SparkSession, path: str) -> set[tuple[dt.date, dt.date, str]]:
-    """(first day, day after the last, carrier pattern) of every month part whose latest write was recorded."""
+def _parts(date_from: str, date_till: str, carrier: str) -> dict[dt.date, str]:
+    """Folder name of each month's part: its first day, the day after its last, and the carrier pattern in hex."""
+    start, end = validate_range(date_from, date_till)
+    return {month: f"{max(month, start)}_{min(_next_month(month), end)}_{carrier.encode().hex()}"
+            for month in month_starts(start, end)}
+
+
+def _finished_parts(spark: SparkSession, path: str) -> set[str]:
     folder = f"{path}/{FINISHED}"
-    if not list_folder(spark, folder):
-        return set()
-    latest = spark.read.parquet(folder).groupBy("month").agg(F.max_by(F.struct("lo", "hi", "carrier"), "at").alias("part"))
-    return {tuple(row["part"]) for row in latest.collect()}
+    return {row["part"] for row in spark.read.parquet(folder).collect()} if list_folder(spark, folder) else set()
 
 
 def write_extract(flights: DataFrame, path: str, date_from: str, date_till: str, carrier: str = "%",
-                  resume: bool = False, months_per_write: int = 1) -> None:
-    """Write the extract as headered CSV below ``path``, one atomic write per group of months.
+                  resume: bool = False, months_per_write: int = 12) -> None:
+    """Write the extract as headered CSV below ``path``, ``months_per_write`` months from each scan of the source.
 
-    A fresh run replaces the whole earlier extract with its first write (Spark's
-    overwrite mode) and adds the later month groups beside it.  Each finished month
-    is recorded with its days and carrier; ``resume=True`` keeps the months recorded
-    with the same ones and writes all others anew.
+    A fresh run replaces the whole earlier extract with its first write.  ``resume=True`` keeps the parts that an
+    earlier run finished and writes the others anew.
     """
-    start, end = validate_range(date_from, date_till)
     spark = flights.sparkSession
+    parts = _parts(date_from, date_till, carrier)
     done = _finished_parts(spark, path) if resume else set()
-    months = [m for m in month_starts(start, end) if (max(m, start), min(_next_month(m), end), carrier) not in done]
+    months = [month for month, part in parts.items() if part not in done]
     rows = select_extract(flights, date_from, date_till, carrier)
     for i in range(0, len(months), months_per_write):
         group = months[i:i + months_per_write]
-        lo = max(group[0], start)
-        hi = min(_next_month(group[-1]), end)
-        chunk = rows.where((F.col("fl_date") >= F.lit(lo)) & (F.col("fl_date") < F.lit(hi)))
-        chunk = chunk.where(F.trunc("fl_date", "month").isin(group))
-        replace_all = i == 0 and not resume
-        (chunk.withColumn("month", F.date_format("fl_date", "yyyy-MM"))
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
-         .options(**CSV_OPTIONS).partitionBy("month").csv(path))
-        parts = [(m, max(m, start), min(_next_month(m), end), carrier) for m in group]
-        (spark.createDataFrame(parts, "month date, lo date, hi date, carrier string").coalesce(1)
-         .withColumn("at", F.current_timestamp()).write.mode("append").parquet(f"{path}/{FINISHED}"))
-
-
-def read_extract(spark: SparkSession, path: str) -> DataFrame:
-    """Read a written extract back with its declared 39-column schema."""
-    return (spark.read.schema(EXTRACT_SCHEMA).options(**CSV_OPTIONS, multiLine=True, nullValue=READ_NULL).option("basePath", path)
-            .csv(os.path.join(path, "month=*")).select(*EXTRACT_COLUMNS))
+        names = F.create_map(*[F.lit(v) for month in group for v in (month, parts[month])])
+        chunk = rows.where((F.col("fl_date") >= F.lit(group[0])) & (F.col("fl_date") < F.lit(_next_month(group[-1]))))
+        chunk = chunk.withColumn("part", names[F.trunc("fl_date", "month")]).where("part is not null")
+        (chunk.write.mode("overwrite").option("partitionOverwriteMode", "static" if i == 0 and not resume else "dynamic")
+         .options(**CSV_OPTIONS).partitionBy("part").csv(path))
+        finished = spark.createDataFrame([(parts[month],) for month in group], "part string").coalesce(1)
+        finished.write.mode("append").parquet(f"{path}/{FINISHED}")
+
+
+def read_extract(spark: SparkSession, path: str, date_from: str, date_till: str, carrier: str = "%") -> DataFrame:
+    """Read a written extract back with its declared 39-column schema; empty if the range has no rows."""
+    parts = {f"part={part}" for part in _parts(date_from, date_till, carrier).values()}
+    folders = [os.path.join(path, name) for name, _ in list_folder(spark, path) if name in parts]
+    if not folders:
+        return spark.createDataFrame([], EXTRACT_SCHEMA)
+    return (spark.read.schema(EXTRACT_SCHEMA).options(**CSV_OPTIONS, multiLine=True, nullValue=READ_NULL)
+            .csv(folders).select(*EXTRACT_COLUMNS))
 
 
 def read_jdbc_flights(spark: SparkSession, url: str, table: str, date_from: str, date_till: str,

@@ -10,13 +10,12 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flightcast.operators.enrich import split_conflicts
 
-FILES_PER_FOLDER = 16
-
 
 def is_clock(column: Column) -> Column:
     """Local hhmm clock value: hour 0-23 with minutes 0-59, or exactly 2400 (midnight)."""
@@ -57,14 +56,18 @@ def collapse_repeats(df: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
-    """Replace the table at ``path``; rows of one partition folder gather in at most ``FILES_PER_FOLDER`` tasks."""
+    """Replace the table at ``path``; folders are written by as many tasks as their size calls for."""
     if partition_by:
-        spread = F.pmod(F.xxhash64(*df.columns), F.lit(FILES_PER_FOLDER))
-        df = df.repartition(*partition_by, spread)
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "static")
     (writer.partitionBy(*partition_by) if partition_by else writer).save(path)
 
 
+def read_clean(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A written table with the columns and types of ``schema``; an empty partitioned table has no files to tell them."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
 def with_year_month(df: DataFrame, date_col: str = "fl_date") -> DataFrame:
     return df.withColumns({"year": F.year(date_col), "month": F.month(date_col)})
 

@@ -33,10 +33,11 @@ def test_adjacent_ranges_combine_and_reruns_replace(spark):
     extract.write_extract(f, out, "2019-01-01", "2019-03-01")
     extract.write_extract(f, out, "2019-01-01", "2019-03-01")
     extract.write_extract(f, out, "2019-01-01", "2019-03-01", resume=True)
-    assert _rows(extract.read_extract(spark, out)) == whole
+    assert _rows(extract.read_extract(spark, out, "2019-01-01", "2019-03-01")) == whole
     # A rerun over another range replaces the earlier months instead of keeping them.
     extract.write_extract(f, out, "2019-02-01", "2019-03-01")
-    assert _rows(extract.read_extract(spark, out)) == _rows(extract.select_extract(f, "2019-02-01", "2019-03-01"))
+    assert _rows(extract.read_extract(spark, out, "2019-02-01", "2019-03-01")) == _rows(
+        extract.select_extract(f, "2019-02-01", "2019-03-01"))
 
 
 def test_carrier_pattern_is_like(spark):
@@ -61,15 +62,24 @@ def test_extract_keeps_texts_unchanged(spark):
     odd = spark.createDataFrame([tuple(r[c] for c in f.columns) for r in rows], f.schema)
     out = tempfile.mkdtemp(prefix="flightcast-extract-test-")
     extract.write_extract(odd, out, "2018-01-01", "2020-01-01", months_per_write=24)
-    assert _rows(extract.read_extract(spark, out)) == _rows(extract.select_extract(odd, "2018-01-01", "2020-01-01"))
+    assert _rows(extract.read_extract(spark, out, "2018-01-01", "2020-01-01")) == _rows(
+        extract.select_extract(odd, "2018-01-01", "2020-01-01"))
 
 
 def test_resume_completes_partial_months_and_other_carriers(spark):
     f = read_table(spark, os.path.join(data_root(), "sf0.001"), "flights")
     out = tempfile.mkdtemp(prefix="flightcast-extract-test-")
     extract.write_extract(f, out, "2019-01-01", "2019-02-10", "A%")
-    extract.write_extract(f, out, "2019-01-01", "2019-03-01", resume=True)
-    assert _rows(extract.read_extract(spark, out)) == _rows(extract.select_extract(f, "2019-01-01", "2019-03-01"))
+    for wanted in (("2019-01-01", "2019-03-01", "%"), ("2019-01-15", "2019-02-01", "%"), ("2019-01-01", "2019-03-01", "ZZ%")):
+        extract.write_extract(f, out, *wanted, resume=True)
+        assert _rows(extract.read_extract(spark, out, *wanted)) == _rows(extract.select_extract(f, *wanted))
+
+
+def test_empty_tables_give_empty_results(spark, tmp_path):
+    for name in ("flights", "passengers"):
+        read_table(spark, os.path.join(data_root(), "sf0.001"), name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (jobs.extract_flights, jobs.ingest_flights, jobs.ingest_passengers, jobs.load_staged_csv):
+        assert job(spark, str(tmp_path)).count() == 0
 
 
 def test_written_table_holds_the_current_input_only(spark):
