@@ -96,6 +96,13 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def stored(df, job: str):
+    """``df`` written as Parquet to a new scratch folder and read back, for results that several steps read."""
+    path = scratch_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def list_folder(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     """(name, is_folder) for each entry of ``path`` on any filesystem Spark can reach; empty if missing."""
     jvm = spark.sparkContext._jvm

@@ -197,3 +197,20 @@ ROLLING_ARR_DELAY_SQL = _attach_sql([
     ("arr_delay_7d_by_tail", TAIL_KEY_SQL, "avg(arr_delay)"),
     ("arr_delay_7d_by_fl_num", "mkt_carrier_fl_num", "avg(arr_delay)"),
 ])
+
+ROUTE_PLAN = [(("origin_airport_id", "dest_airport_id"), [RollingSpec("arr_delay", "arr_delay_7d_by_route")])]
+
+
+def delay_history_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """The route's rolling mean arrival delay of a week earlier, per flight; each direction is a route of its own."""
+    return _attach_job(spark, folder, ROUTE_PLAN, ["arr_delay"])
+
+
+DELAY_HISTORY_BY_ROUTE_SQL = f"""
+WITH daily AS (SELECT origin_airport_id AS o, dest_airport_id AS d, fl_date AS day, avg(arr_delay) AS v FROM flights
+               WHERE o IS NOT NULL AND d IS NOT NULL GROUP BY ALL),
+rolled AS (SELECT o, d, day, CASE WHEN count(v) OVER w >= 2 THEN avg(v) OVER w END AS x FROM daily
+           WINDOW w AS (PARTITION BY o, d ORDER BY day ROWS BETWEEN 13 PRECEDING AND 7 PRECEDING))
+SELECT {ID_SQL}, x AS arr_delay_7d_by_route FROM flights f
+LEFT JOIN rolled ON f.origin_airport_id = o AND f.dest_airport_id = d AND f.fl_date = day
+"""

@@ -39,6 +39,25 @@ def known_in_advance(history: DataFrame, schedule: DataFrame, drop: Sequence[str
     return cols
 
 
+def unseen_values(history: DataFrame, schedule: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column: ``schedule`` rows where it is null, and rows whose value no ``history`` row has.
+
+    All columns are compared in one aggregate of their values as text.  Distinct values are counted on each side
+    before they meet, so a value that fills half of a table is one row by then.
+    """
+    def values(df: DataFrame, rows: Column, seen: bool) -> DataFrame:
+        pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]
+        return df.select(F.explode(F.array(*pairs)).alias("pair")).groupBy("pair").agg(
+            rows.alias("n"), F.lit(seen).alias("seen"))
+
+    both = values(history, F.lit(0).cast("bigint"), True).unionByName(values(schedule, F.count("*"), False))
+    value = both.groupBy("pair").agg(F.sum("n").alias("n"), F.max("seen").alias("seen"))
+    missing = F.col("pair.value").isNull()
+    return value.groupBy("pair.column_name").agg(
+        F.coalesce(F.sum(F.when(missing, F.col("n"))), F.lit(0)).alias("n_nulls"),
+        F.coalesce(F.sum(F.when(~missing & ~F.col("seen"), F.col("n"))), F.lit(0)).alias("n_unseen"))
+
+
 def drop_nulls(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Rows with no null among ``subset`` (all columns by default); empty strings are values."""
     return df.na.drop(how="any", subset=list(subset) if subset else None)

@@ -24,12 +24,15 @@ and one join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightcast.config import stored
+
 DATE = "fl_date"
 _KEY = "_hist_key"
 _DAY = "_hist_day"
@@ -54,13 +57,24 @@ class RollingSpec:
         return f"_daily_{self.agg}_{self.measure}"
 
 
+# History features grouped by their key, one column or several.
+Plan = Sequence[tuple[str | Sequence[str], Sequence[RollingSpec]]]
+
+
 def blank_as_null(column: Column) -> Column:
     """A string key that is empty or only white space counts as missing."""
     return F.when(F.regexp_like(column, F.lit(r"^\s*$")), F.lit(None)).otherwise(column)
 
 
-def key_column(df: DataFrame, key: str) -> Column:
-    """The grouping value of ``key``: string keys treat blank values as null."""
+def key_column(df: DataFrame, key: str | Sequence[str]) -> Column:
+    """The grouping value of ``key``: string keys treat blank values as null.
+
+    Several columns form one key, which is null if any of them is.
+    """
+    if not isinstance(key, str):
+        parts = [key_column(df, part) for part in key]
+        return F.when(reduce(Column.__and__, [part.isNotNull() for part in parts]),
+                      F.struct(*[part.alias(f"part{i}") for i, part in enumerate(parts)]))
     if dict(df.dtypes)[key] == "string":
         return blank_as_null(F.col(key))
     return F.col(key)
@@ -74,18 +88,38 @@ def _daily_expr(agg: str, measure: str) -> Column:
     raise ValueError(f"unknown daily aggregate {agg!r}")
 
 
-def daily_series(df: DataFrame, key: str, specs: Sequence[RollingSpec],
+def daily_series(df: DataFrame, key: str | Sequence[str], specs: Sequence[RollingSpec],
                  date_col: str = DATE) -> DataFrame:
     """One row per (key, day) occurring with a non-null key; columns ``_hist_key``, ``_hist_day``
     and one daily value per distinct (agg, measure) of ``specs``."""
-    daily_cols = {}
-    for spec in specs:
-        daily_cols.setdefault(spec.daily_name, _daily_expr(spec.agg, spec.measure).cast("double"))
-    keyed = df.select(key_column(df, key).alias(_KEY), F.col(date_col).alias(_DAY),
-                      *[F.col(m) for m in dict.fromkeys(s.measure for s in specs)])
-    return (keyed.where(F.col(_KEY).isNotNull())
-            .groupBy(_KEY, _DAY)
-            .agg(*[expr.alias(name) for name, expr in daily_cols.items()]))
+    keyed = df.select(key_column(df, key).alias(_KEY), F.col(date_col).alias(_DAY), *_measures(specs))
+    return keyed.where(F.col(_KEY).isNotNull()).groupBy(_KEY, _DAY).agg(*_daily_values(specs))
+
+
+def _measures(specs: Sequence[RollingSpec]) -> list[Column]:
+    return [F.col(m) for m in dict.fromkeys(s.measure for s in specs)]
+
+
+def _daily_values(specs: Sequence[RollingSpec]) -> list[Column]:
+    return [_daily_expr(s.agg, s.measure).cast("double").alias(s.daily_name)
+            for s in {s.daily_name: s for s in specs}.values()]
+
+
+def daily_tables(df: DataFrame, plan: Plan, date_col: str = DATE) -> list[DataFrame]:
+    """The :func:`daily_series` of every key in ``plan``, from one scan of ``df``.
+
+    All series are one aggregate over grouping sets, stored because each key reads its part of it.
+    """
+    keys = [f"_key{i}" for i in range(len(plan))]
+    specs = [spec for _, own in plan for spec in own]
+    keyed = df.select(*[key_column(df, key).alias(name) for name, (key, _) in zip(keys, plan)],
+                      F.col(date_col).alias(_DAY), *_measures(specs))
+    sets = [[F.col(name), F.col(_DAY)] for name in keys]
+    grouped = keyed.groupingSets(sets, *keys, _DAY).agg(
+        *[F.grouping(name).alias(f"{name}_unused") for name in keys], *_daily_values(specs))
+    grouped = stored(grouped, "daily-series")
+    return [grouped.where((F.col(f"{name}_unused") == 0) & F.col(name).isNotNull()).select(
+        F.col(name).alias(_KEY), _DAY, *dict.fromkeys(s.daily_name for s in own)) for name, (_, own) in zip(keys, plan)]
 
 
 def rolling_value(value: str, days: int, shift: int, min_values: int = 2) -> Column:
@@ -112,29 +146,28 @@ def keyed_history(df: DataFrame, key: str, specs: Sequence[RollingSpec],
     return rolled.select(*cols)
 
 
-def attach_history(df: DataFrame, key: str, specs: Sequence[RollingSpec],
-                   history: DataFrame | None = None, date_col: str = DATE) -> DataFrame:
-    """Left-join the history features of ``key`` to every row of ``df``.
+def attach_series(df: DataFrame, key: str | Sequence[str], specs: Sequence[RollingSpec], daily: DataFrame,
+                  date_col: str = DATE) -> DataFrame:
+    """Left-join the history features of ``key``, rolled from its ``daily`` series, to every row of ``df``.
 
-    ``history`` holds the rows the daily series is built from (default ``df``);
-    scoring passes past flights plus the scheduled ones.  Row count is unchanged
-    because the rolled table has one row per (key, day).  A null key gets null.
+    Row count is unchanged because the rolled table has one row per (key, day).  A null key gets null.
     """
-    source = df if history is None else history
-    rolled = rolled_series(daily_series(source, key, specs, date_col), specs)
-    rolled = rolled.select(_KEY, _DAY, *[s.name for s in specs])
+    rolled = rolled_series(daily, specs).select(_KEY, _DAY, *[s.name for s in specs])
     probe_key = "_probe_key"
     probe = df.withColumn(probe_key, key_column(df, key))
     joined = probe.join(rolled, (F.col(probe_key) == F.col(_KEY)) & (F.col(date_col) == F.col(_DAY)), "left")
     return joined.drop(probe_key, _KEY, _DAY)
 
 
-def attach_histories(df: DataFrame, plan: Iterable[tuple[str, Sequence[RollingSpec]]],
-                     history: DataFrame | None = None, date_col: str = DATE) -> DataFrame:
-    """Apply :func:`attach_history` for each (key, specs) group: one aggregate and one join per key."""
-    # Every daily aggregate reads the original rows, never an earlier join's output.
+def attach_histories(df: DataFrame, plan: Plan, history: DataFrame | None = None, date_col: str = DATE) -> DataFrame:
+    """Attach the features of every (key, specs) group of ``plan``: one window pass and one join per key.
+
+    ``history`` holds the rows that the daily series are built from (default ``df``); scoring passes past flights
+    plus the scheduled ones.  It is read once, however many keys there are.
+    """
     source = df if history is None else history
-    out = df
-    for key, specs in plan:
-        out = attach_history(out, key, specs, history=source, date_col=date_col)
-    return out
+    series = (daily_tables(source, plan, date_col) if len(plan) > 1
+              else [daily_series(source, key, specs, date_col) for key, specs in plan])
+    for (key, specs), daily in zip(plan, series):
+        df = attach_series(df, key, specs, daily, date_col)
+    return df

@@ -117,6 +117,11 @@ def with_split_hash(flights: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     return flights.withColumn("split_u", uniform_hash(seed, *[F.col(c) for c in flights.columns]))
 
 
+def with_missing_flags(table: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``table`` with a flag ``FEATURE_missing`` (1 or 0) for each of ``features``, whose nulls stay."""
+    return table.withColumns({f"{c}_missing": F.col(c).isNull().cast("int") for c in features})
+
+
 def feature_table(flights: DataFrame, weather: DataFrame | None, holidays: DataFrame | None,
                   features: FeatureSet = BOOSTED, history: DataFrame | None = None,
                   keep: Sequence[str] = ()) -> DataFrame:

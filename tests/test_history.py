@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from flightcast.operators.history import RollingSpec, attach_history, keyed_history
+from flightcast.operators.history import RollingSpec, attach_histories, keyed_history
 
 D = dt.date
 
@@ -35,12 +35,12 @@ def test_attach_keeps_rows_and_isolates_keys(spark):
            [(None, D(2020, 1, 4), 1.0)]
     df = _rows(spark, base)
     spec = RollingSpec("v", "r", days=7, shift=7)
-    out = attach_history(df, "k", [spec])
+    out = attach_histories(df, [("k", [spec])])
     assert out.count() == df.count()
     assert out.where(F.col("k").isNull()).select("r").first()["r"] is None
     changed = _rows(spark, [(k, d, (v * 10 if k == "b" else v)) for k, d, v in base])
-    a1 = sorted((r["fl_date"], r["r"]) for r in attach_history(df, "k", [spec]).where("k = 'a'").collect())
-    a2 = sorted((r["fl_date"], r["r"]) for r in attach_history(changed, "k", [spec]).where("k = 'a'").collect())
+    a1 = sorted((r["fl_date"], r["r"]) for r in attach_histories(df, [("k", [spec])]).where("k = 'a'").collect())
+    a2 = sorted((r["fl_date"], r["r"]) for r in attach_histories(changed, [("k", [spec])]).where("k = 'a'").collect())
     assert a1 == a2
 
 
@@ -52,3 +52,15 @@ def test_value_ignores_own_day_and_recent_days(spark):
     edited = [(k, d, v + (1000.0 if d.day > 21 else 0.0)) for k, d, v in days]
     after = {r["fl_date"]: r["r"] for r in keyed_history(_rows(spark, edited), "k", [spec]).collect()}
     assert before == after
+
+
+def test_routes_are_keys_of_their_own(spark):
+    """Made-up flights: 9 days of a route with delay = day, its way back, and one flight without a destination."""
+    import datetime as dt
+    days = [dt.date(2019, 1, d) for d in range(1, 10)]
+    rows = [(d, 1, 2, float(d.day)) for d in days] + [(d, 2, 1, 100.0) for d in days] + [(days[8], 1, None, 5.0)]
+    df = spark.createDataFrame(rows, "fl_date date, a int, b int, delay double")
+    plan = [(("a", "b"), [RollingSpec("delay", "by_route")]), ("a", [RollingSpec("delay", "by_a")])]
+    out = {(r["fl_date"].day, r["a"], r["b"]): r["by_route"] for r in attach_histories(df, plan).collect()}
+    assert out[9, 1, 2] == 1.5 and out[9, 2, 1] == 100.0 and out[8, 1, 2] is None and out[9, 1, None] is None
+    assert len(out) == 19

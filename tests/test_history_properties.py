@@ -5,7 +5,7 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from flightcast.operators.history import RollingSpec, attach_history
+from flightcast.operators.history import RollingSpec, attach_histories
 
 BASE = dt.date(2020, 1, 1)
 
@@ -42,7 +42,7 @@ def brute_force(rows, days, shift):
 def test_matches_direct_computation(spark, rows, days, shift, parts):
     data = [(k, BASE + dt.timedelta(days=d), v) for k, d, v in rows]
     df = spark.createDataFrame(data, "k string, fl_date date, v double").repartition(parts)
-    out = attach_history(df, "k", [RollingSpec("v", "r", days=days, shift=shift)]).collect()
+    out = attach_histories(df, [("k", [RollingSpec("v", "r", days=days, shift=shift)])]).collect()
     expected = brute_force(rows, days, shift)
     assert len(out) == len(rows)
     for r in out:
