@@ -3,9 +3,11 @@ work folder and returns its summary table."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from flightcast.config import work_dir
+from flightcast.config import list_folder, work_dir
 from flightcast.operators import linear
 from flightcast.plans import boosted, models
 from flightcast.sources.tables import read_table
@@ -97,3 +99,17 @@ def backtest_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Error of the week-ahead delay forecast in each quarter of 2019."""
     flights, holidays = _t(spark, folder, "flights", "holidays")
     return boosted.backtest_forecast(spark, flights, holidays, work_dir(spark, "backtest_forecast"))
+
+
+def explain_tuned_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predictions of the saved tuned linear model with each feature's contribution; trains it if none is saved."""
+    saved = os.path.join(work_dir(spark, "tuned_linear_model"), "model")
+    if not list_folder(spark, saved):
+        tuned_linear_model(spark, folder)
+    return models.explain_tuned_model(spark, *_t(spark, folder, "flights", "weather", "holidays"), saved)
+
+
+def feature_set_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Linear delay models on growing feature sets, from three schedule columns to all features."""
+    flights, weather, holidays = _t(spark, folder, "flights", "weather", "holidays")
+    return models.feature_set_comparison(spark, flights, weather, holidays, work_dir(spark, "feature_set_comparison"))

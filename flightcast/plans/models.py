@@ -14,7 +14,7 @@ from typing import Sequence
 
 import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +23,12 @@ from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, S
 
 from flightcast.config import materialize
 from flightcast.functions.dates import date_ordinal
-from flightcast.operators import linear, metrics
+from flightcast.operators import linear, metrics, partials
 from flightcast.operators.cleaning import impute
+from flightcast.operators.scaled_linear import ScaledLinearModel, load_scaled_linear, scaling
 from flightcast.plans.artifacts import summary, write
-from flightcast.plans.features import LABEL, LINEAR, TUNED_LINEAR, FeatureSet, feature_table, with_split_hash
+from flightcast.plans.features import (BOOSTED, LABEL, LINEAR, TUNED_LINEAR, FeatureSet, feature_table, history_names,
+                                       with_split_hash)
 from flightcast.schemas import ID_COLUMNS
 
 SEED = 17
@@ -46,14 +48,6 @@ def is_train(share: float) -> F.Column:
 
 # --- least-squares pipelines -------------------------------------------------------
 
-def ols_pipeline(features: Sequence[str], label: str, scale: bool = True) -> Pipeline:
-    stages = [VectorAssembler(inputCols=list(features), outputCol="raw_features" if scale else "features")]
-    if scale:
-        stages.append(StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True))
-    stages.append(LinearRegression(featuresCol="features", labelCol=label, solver="normal", regParam=0.0))
-    return Pipeline(stages=stages)
-
-
 def fit_and_score_ols(rows: DataFrame, features: Sequence[str], label: str, train_share: float,
                       out: str) -> dict:
     """Split, fit least squares on training rows, score both sides; writes split, model and metrics."""
@@ -61,10 +55,13 @@ def fit_and_score_ols(rows: DataFrame, features: Sequence[str], label: str, trai
     write(rows.select(*[c for c in ID_COLUMNS if c in rows.columns], "split_u", "split"),
            os.path.join(out, "split"))
     train = rows.where("split = 'train'")
-    model = ols_pipeline(features, label).fit(train)
-    model.write().overwrite().save(os.path.join(out, "model"))
-    scores = {r["split"]: r for r in metrics.regression_metrics(model.transform(rows), label, "prediction",
-                                                                by=["split"]).collect()}
+    means, stds = scaling(train, features)
+    theta, _ = linear.fit_linear(train.select(label, *scaled_columns(features, means, stds)), features, label,
+                                 [linear.LinearSpec()])
+    model = ScaledLinearModel(float(theta[0][0]), tuple(features), tuple(map(float, theta[0][1:])), means, stds)
+    model.save(rows.sparkSession, os.path.join(out, "model"))
+    scored = rows.withColumn("prediction", model.prediction())
+    scores = {r["split"]: r for r in metrics.regression_metrics(scored, label, "prediction", by=["split"]).collect()}
     tr, te = scores.get("train"), scores.get("test")
     return {"n_train": tr["n"] if tr else 0, "n_test": te["n"] if te else 0,
             "r2_test": te["r2"] if te else None, "r2_train": tr["r2"] if tr else None}
@@ -110,7 +107,8 @@ def ols_terms(spark: SparkSession, flights: DataFrame) -> DataFrame:
     """Unscaled least squares of the arrival delay on four schedule features, one row per term."""
     rows = flights.select(LABEL, "crs_elapsed_time", "distance", "crs_dep_time",
                           date_ordinal(F.col("fl_date")).alias("fl_date_ordinal")).na.drop()
-    model = ols_pipeline(SCHEDULE_FEATURES, LABEL, scale=False).fit(rows)
+    model = Pipeline(stages=[VectorAssembler(inputCols=SCHEDULE_FEATURES, outputCol="features"),
+                             LinearRegression(featuresCol="features", labelCol=LABEL, solver="normal", regParam=0.0)]).fit(rows)
     lr = model.stages[-1]
     s = lr.summary
     coefs = [("intercept", float(lr.intercept))] + list(zip(SCHEDULE_FEATURES, map(float, lr.coefficients)))
@@ -129,33 +127,17 @@ def standardized_rows(flights: DataFrame, extra: Sequence[str] = ()) -> DataFram
     return rows.select(*extra, LABEL, *zscores(rows, SCHEDULE_FEATURES))
 
 
-def scaling_stats(fitted_on: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column with the mean and population std that :func:`zscores` applies."""
-    stats = fitted_on.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(columns)],
-                          *[F.stddev_pop(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(columns)]).first()
-    schema = StructType([StructField("feature", StringType()), StructField("mean", DoubleType()),
-                         StructField("std", DoubleType())])
-    return fitted_on.sparkSession.createDataFrame(
-        [(c, stats[f"m{i}"], stats[f"s{i}"]) for i, c in enumerate(columns)], schema)
-
-
 def zscores(fitted_on: DataFrame, columns: Sequence[str]) -> list[F.Column]:
     """(x - mean) / population std per column, with statistics of ``fitted_on`` from one aggregate.
 
-    The statistics are two numbers per column; null stays null and a column with
-    std 0 scales to 0.
+    Null stays null and a column with std 0 scales to 0.
     """
-    stats = fitted_on.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(columns)],
-                          *[F.stddev_pop(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(columns)]).first()
-    out = []
-    for i, c in enumerate(columns):
-        mean, std = stats[f"m{i}"], stats[f"s{i}"]
-        x = F.col(c).cast("double")
-        if mean is None or not std:
-            out.append(F.when(x.isNotNull(), F.lit(0.0)).alias(c))
-        else:
-            out.append(((x - F.lit(mean)) / F.lit(std)).alias(c))
-    return out
+    return scaled_columns(columns, *scaling(fitted_on, columns))
+
+
+def scaled_columns(columns: Sequence[str], means: Sequence[float], stds: Sequence[float]) -> list[F.Column]:
+    return [(((F.col(c).cast("double") - F.lit(mean)) / F.lit(std)) if std else F.when(F.col(c).isNotNull(), F.lit(0.0)))
+            .alias(c) for c, mean, std in zip(columns, means, stds)]
 
 
 TERM_SCHEMA = StructType([StructField("term", StringType()), StructField("coefficient", DoubleType()),
@@ -165,7 +147,7 @@ TERM_SCHEMA = StructType([StructField("term", StringType()), StructField("coeffi
 def penalized_terms(spark: SparkSession, flights: DataFrame, spec: linear.LinearSpec) -> DataFrame:
     """Coefficients (standardized scale) and the minimal objective of one penalized fit."""
     rows = linear.spread(standardized_rows(flights)).cache()
-    theta = linear.fit_linear(rows, SCHEDULE_FEATURES, LABEL, [spec], max_iter=500, tol=1e-13)
+    theta, _ = linear.fit_linear(rows, SCHEDULE_FEATURES, LABEL, [spec], max_iter=500, tol=1e-13)
     score = linear.score_linear(rows, SCHEDULE_FEATURES, LABEL, [spec], theta)[0]
     rows.unpersist()
     terms = ["intercept", *SCHEDULE_FEATURES]
@@ -197,8 +179,8 @@ def grid_search_rows(spark: SparkSession, rows: DataFrame, features: Sequence[st
     by mean R² on all rows, and write the grid and the refit coefficients."""
     specs = grid_specs(folds)
     rows = linear.spread(rows).cache()
-    theta = linear.fit_linear(rows, features, LABEL, [s for *_, s in specs], fold_col="fold", max_iter=40,
-                              tol=1e-9)
+    theta, converged = linear.fit_linear(rows, features, LABEL, [s for *_, s in specs], fold_col="fold", max_iter=100,
+                                         tol=1e-9)
     scores = linear.score_linear(rows, features, LABEL, [s for *_, s in specs], theta, fold_col="fold")
     table = {}
     for (penalty, alpha, loss, _), sc in zip(specs, scores):
@@ -213,9 +195,12 @@ def grid_search_rows(spark: SparkSession, rows: DataFrame, features: Sequence[st
     grid = [(*c, rank[i], rank[i] == 1) for i, c in enumerate(cand)]
     best = grid[order[0]]
     spec = linear.LinearSpec(best[2], best[1], linear.PENALTY_L1_SHARE[best[0]], GRID_EPSILON, None)
-    refit = linear.fit_linear(rows, features, LABEL, [spec], max_iter=100, tol=1e-10)
+    refit, _ = linear.fit_linear(rows, features, LABEL, [spec], max_iter=200, tol=1e-10)
     rows.unpersist()
     grid_df = write(spark.createDataFrame(grid, GRID_SCHEMA), os.path.join(out, "grid"))
+    settled = [(*key[:3], key[3].holdout_fold, bool(ok)) for key, ok in zip(specs, converged)]
+    write(spark.createDataFrame(settled, "penalty string, alpha double, loss string, fold int, converged boolean"),
+          os.path.join(out, "convergence"))
     coef_schema = StructType([StructField("term", StringType()), StructField("coefficient", DoubleType())])
     write(spark.createDataFrame([(t, float(v)) for t, v in zip(["intercept", *features], refit[0])],
                                  coef_schema), os.path.join(out, "coefficients"))
@@ -237,6 +222,56 @@ TUNED_SCHEMA = StructType([StructField("best_penalty", StringType()), StructFiel
                            StructField("n_train", LongType()), StructField("n_test", LongType())])
 
 
+def tuned_rows(flights: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Flights with all features of the tuned linear model present."""
+    return feature_table(flights, weather, holidays, TUNED_LINEAR).na.drop(subset=TUNED_LINEAR.columns())
+
+
+def explain_tuned_model(spark: SparkSession, flights: DataFrame, weather: DataFrame, holidays: DataFrame,
+                        saved: str) -> DataFrame:
+    """Predicted arrival delay of every flight with complete features, and what each feature adds to it.
+
+    The model is the one at ``saved``, loaded by a new session and not fitted again.
+    """
+    model = load_scaled_linear(spark.newSession(), saved)
+    return tuned_rows(flights, weather, holidays).select(
+        *ID_COLUMNS, model.prediction().alias("predicted_arr_delay"), F.lit(model.intercept).alias("intercept"),
+        model.contributions().alias("contributions"))
+
+
+# Feature sets compared with each other, each on top of the one before.
+HISTORY_FEATURES = history_names(BOOSTED.plan())
+GROWING_SETS = {"short": ["fl_date_ordinal", "crs_elapsed_time", "distance"], "schedule": BASELINE_FEATURES,
+                "history": [*BASELINE_FEATURES, *HISTORY_FEATURES],
+                "full": list(dict.fromkeys([*BASELINE_FEATURES, *HISTORY_FEATURES, *BOOSTED.columns()]))}
+
+
+def feature_set_comparison(spark: SparkSession, flights: DataFrame, weather: DataFrame, holidays: DataFrame,
+                           out: str) -> DataFrame:
+    """Least-squares fits on growing feature sets over the same rows, from one matrix of sums for each side."""
+    share, cols = 0.8, GROWING_SETS["full"]
+    rows = materialize(feature_table(flights, weather, holidays, BOOSTED, keep=["crs_arr_time"]))
+    rows = materialize(impute(rows, [LABEL], fitted_on=rows).na.drop(subset=[LABEL, *cols]))
+    rows = rows.withColumn("side", F.when(is_train(share), 0).otherwise(1))
+    write(rows.select(*ID_COLUMNS, "split_u", F.when(F.col("side") == 0, "train").otherwise("test").alias("split")),
+          os.path.join(out, "split"))
+    scaled = rows.select("side", *zscores(rows.where("side = 0"), [*cols, LABEL]))
+    sums = partials.sum_partials(scaled, partials.side_products_fn([*cols, LABEL], "side")).reshape(2, len(cols) + 2, -1)
+    found = []
+    for name, own in GROWING_SETS.items():
+        at = np.array([0, *[1 + cols.index(c) for c in own]])
+        beta = np.linalg.lstsq(sums[0][np.ix_(at, at)], sums[0][at, -1], rcond=1e-13)[0]
+        scores = []
+        for side in sums:
+            n, total, squares = side[0, 0], side[0, -1], side[-1, -1]
+            error = squares - 2 * beta @ side[at, -1] + beta @ side[np.ix_(at, at)] @ beta
+            spread = squares - total ** 2 / n if n else 0.0
+            scores.append(float(1 - error / spread) if spread > 1e-9 * n else None)
+        found.append((name, len(own), int(sums[0][0, 0]), int(sums[1][0, 0]), *scores))
+    schema = "feature_set string, n_features int, n_train bigint, n_test bigint, r2_train double, r2_test double"
+    return write(spark.createDataFrame(found, schema), os.path.join(out, "metrics"))
+
+
 def tuned_linear_model(spark: SparkSession, flights: DataFrame, weather: DataFrame, holidays: DataFrame,
                        out: str) -> DataFrame:
     """Linear features plus holiday and interaction terms; grid search on training rows; best refit scored on test."""
@@ -245,17 +280,16 @@ def tuned_linear_model(spark: SparkSession, flights: DataFrame, weather: DataFra
     cols = TUNED_LINEAR.columns()
     rows = rows.na.drop(subset=[LABEL, *cols])
     train = rows.where(is_train(share))
-    scaled = rows.select("split_u", LABEL, *zscores(train, cols))
-    scaled = scaled.withColumn("fold", F.floor(F.col("split_u") / F.lit(share) * GRID_FOLDS).cast("int"))
-    train_rows = scaled.where(is_train(share))
-    test_rows = linear.spread(scaled.where(~is_train(share))).cache()
-    grid_df, best, theta = grid_search_rows(spark, train_rows, cols, out)
-    # The saved model: refit coefficients (written by the grid search) plus the scaling they expect.
-    write(scaling_stats(train, cols), os.path.join(out, "scaling"))
-    spec = linear.LinearSpec(best[2], best[1], linear.PENALTY_L1_SHARE[best[0]], GRID_EPSILON, None)
-    test_score = linear.score_linear(test_rows, cols, LABEL, [spec], theta)[0]
-    n_train = train_rows.count()
-    test_rows.unpersist()
+    means, stds = scaling(train, cols)
+    scaled = train.select("split_u", LABEL, *scaled_columns(cols, means, stds)).withColumn(
+        "fold", F.floor(F.col("split_u") / F.lit(share) * GRID_FOLDS).cast("int"))
+    _, best, theta = grid_search_rows(spark, scaled, cols, out)
+    model = ScaledLinearModel(float(theta[0][0]), tuple(cols), tuple(map(float, theta[0][1:])), means, stds)
+    model.save(spark, os.path.join(out, "model"))
+    test = write(rows.where(~is_train(share)).select(*ID_COLUMNS, LABEL, model.prediction().alias("prediction")),
+                 os.path.join(out, "predictions"))
+    test_score = metrics.regression_metrics(test, LABEL, "prediction").first()
+    n_train = train.count()
     row = {"best_penalty": best[0], "best_alpha": best[1], "best_loss": best[2], "cv_mean_r2": best[3],
            "cv_mean_mae": best[4], "test_r2": test_score["r2"], "n_train": n_train, "n_test": test_score["n"]}
     return summary(spark, row, TUNED_SCHEMA, os.path.join(out, "metrics"))
