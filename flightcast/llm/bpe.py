@@ -24,7 +24,8 @@ from flightcast.llm.storage import give_back_memory
 from flightcast.llm.words import SLICE_BYTES, WHITE_SPACE, batch_slices
 
 # Entries that a task keeps before it starts afresh; bounds on memory that never change a result.
-KEPT_ENTRIES = 150_000
+KEPT_WORDS = 200_000
+KEPT_PIECES = 50_000
 
 
 class BoundaryEncoder:
@@ -39,8 +40,8 @@ class BoundaryEncoder:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self._tokens = {i: (i.to_bytes(4, "little"), name) for name, i in vocabulary.items()}
         self._model = self.tokenizer.model
-        self.kept: dict[str, tuple[bytes, str]] = {}  # pieces with their ids and decoded text
-        self.kept_words: dict[str, tuple[bytes, str]] = {}
+        self.kept: dict[str, tuple[bytes, str]] = {}  # words with their ids and decoded text
+        self.kept_pieces: dict[str, list[str]] = {}  # pieces beyond ASCII with their words
         self._spec = spec["model"]
         self._normalizing = [step["type"] for step in (spec["normalizer"] or {}).get("normalizers", [])]
         steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
@@ -86,26 +87,23 @@ class BoundaryEncoder:
         steps = self._normalizing == ["NFC", "Replace", "Lowercase"] and self._splitting
         return regex.compile(steps[0]["pattern"]["Regex"]) if steps else None
 
-    @staticmethod
-    def _kept(kept: dict[str, tuple[bytes, str]], key: str, encode) -> tuple[bytes, str]:
-        found = kept.get(key)
-        if found is None:
-            if len(kept) >= KEPT_ENTRIES:
-                kept.clear()
-            found = kept[key] = encode(key)
-        return found
-
-    def _piece(self, piece: str) -> tuple[bytes, str]:
-        """Ids and decoded text of a piece without ASCII white space, which may hold several words."""
-        if self._plain_words and piece.isascii() and piece.isprintable():
-            words = self._plain_words.findall(piece.lower())
-        else:
-            normal = self.tokenizer.normalizer.normalize_str(piece)
-            words = [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
-        encoded = [self._kept(self.kept_words, word, self._word) for word in words]
-        if len(encoded) == 1:
-            return encoded[0]
-        return b"".join([ids for ids, _ in encoded]), " ".join([decoded for _, decoded in encoded])
+    def _words(self, text: str) -> list[str]:
+        if self._plain_words and _PLAIN.fullmatch(text):
+            return self._plain_words.findall(text.lower())
+        words = []
+        for piece in _ASCII_SPACE.split(text):
+            if self._plain_words and _PLAIN.fullmatch(piece):
+                words += self._plain_words.findall(piece.lower())
+                continue
+            found = self.kept_pieces.get(piece)
+            if found is None:
+                if len(self.kept_pieces) >= KEPT_PIECES:
+                    self.kept_pieces.clear()
+                normal = self.tokenizer.normalizer.normalize_str(piece)
+                found = [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+                self.kept_pieces[piece] = found
+            words += found
+        return words
 
     @cached_property
     def _special_pattern(self) -> re.Pattern | None:
@@ -121,15 +119,29 @@ class BoundaryEncoder:
             if i % 2:
                 encoded.append(self._tokens[self.specials[part]])
                 continue
-            for piece in _ASCII_SPACE.split(part):
-                encoded.append(kept.get(piece) or self._kept(kept, piece, self._piece))
-        # Pieces of characters that normalizing removes have no ids.
-        return b"".join([ids for ids, _ in encoded]), " ".join([decoded for ids, decoded in encoded if ids])
+            for word in self._words(part):
+                found = kept.get(word)
+                if found is None:
+                    if len(kept) >= KEPT_WORDS:
+                        kept.clear()
+                    found = kept[word] = self._word(word)
+                encoded.append(found)
+        return b"".join([ids for ids, _ in encoded]), " ".join([decoded for _, decoded in encoded])
 
 
+_PLAIN = re.compile(r"[\x09-\x0d\x20-\x7e]*")
 _ASCII_SPACE = re.compile("[" + re.escape(WHITE_SPACE.decode()) + "]+")
 
 
+def _encoded(batches: Iterator[pa.Array], encoder: BoundaryEncoder) -> Iterator[pa.Array]:
+    for texts in batches:
+        # Ids take more room than their text, so results go back in small parts.
+        for part in batch_slices(pa.record_batch([texts], names=["text"]), "text", SLICE_BYTES):
+            rows = [encoder.encode(t.as_py() or "") for t in part["text"]]
+            yield pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.binary()),
+                                              pa.array([r[1] for r in rows], pa.string())], ["ids", "decoded"])
+
+
 def with_tokens(docs: DataFrame, definition: str, text: str = "text", into: str = "tokens") -> DataFrame:
     """``docs`` with a struct of ``ids`` (binary, little-endian unsigned 32-bit) and the ``decoded`` text.
 
@@ -141,12 +153,7 @@ def with_tokens(docs: DataFrame, definition: str, text: str = "text", into: str
     @F.arrow_udf("struct<ids:binary,decoded:string>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         give_back_memory()
-        encoder = BoundaryEncoder(shared.value)  # freed with the task, since workers live on
-        for texts in batches:
-            # Ids take more room than their text, so results go back in small parts.
-            for part in batch_slices(pa.record_batch([texts], names=["text"]), "text", SLICE_BYTES):
-                rows = [encoder.encode(t.as_py() or "") for t in part["text"]]
-                yield pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.binary()),
-                                                  pa.array([r[1] for r in rows], pa.string())], ["ids", "decoded"])
+        yield from _encoded(batches, BoundaryEncoder(shared.value))
+        give_back_memory()  # the encoder is gone, while the worker lives on
 
     return docs.withColumn(into, encode(F.col(text)))

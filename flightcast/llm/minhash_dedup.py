@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from flightcast.llm.components import connected
 from flightcast.llm.groups import group_borders, whole_groups
-from flightcast.llm.storage import stored
+from flightcast.llm.storage import stored, tidied
 from flightcast.llm.words import batch_slices, mix, rolling_hashes, word_hashes
 
 REGISTERS = 128
@@ -215,7 +215,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def outside(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _outside_links(batches, threshold)
 
-    all_docs = stored(texts.mapInArrow(sketch, SKETCH_TYPE), "minhash-sketches")
+    all_docs = stored(texts.mapInArrow(tidied(sketch), SKETCH_TYPE), "minhash-sketches")
     same = ["size", "high", "low"]
     classes = all_docs.where("size > 0").groupBy(same).agg(F.min("doc").alias("first"))
     members = stored(all_docs.where("size > 0").select("doc", *same).join(classes, same).select("doc", "first"),
@@ -245,7 +245,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     "minhash-placed")
     rows = stored(_cells(placed), "minhash-open")
     rows = rows.join(sketch_of, "doc").join(_sets_of(rows.select("doc"), texts, width), "doc")
-    more = rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(outside, "a bigint, b bigint")
+    more = rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(tidied(outside), "a bigint, b bigint")
     more = stored(more.distinct(), "minhash-links")
 
     parts = connected(links.unionByName(more)).withColumnRenamed("node", "first")
