@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
-from flightcast.llm.storage import from_row, stored, with_row
+from flightcast.llm.storage import from_row, stored, tidied_column, with_row
 from flightcast.llm.words import WHITE_SPACE
 
 FAN_IN = 2
@@ -24,6 +24,7 @@ KEY = ["high", "low"]
 
 
 @F.arrow_udf(ArrayType(StructType().add("at", IntegerType()).add("high", LongType()).add("low", LongType())))
+@tidied_column
 def _line_keys(texts: pa.Array, min_length: pa.Array) -> pa.Array:
     """Position and 128-bit hash of every line whose key is long enough; the key ignores outer space and A-Z case."""
     result = []

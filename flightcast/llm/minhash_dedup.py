@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from flightcast.llm.components import connected
 from flightcast.llm.groups import group_borders, whole_groups
-from flightcast.llm.storage import stored, tidied
+from flightcast.llm.storage import stored, tidied, tidied_column
 from flightcast.llm.words import batch_slices, mix, rolling_hashes, word_hashes
 
 REGISTERS = 128
@@ -179,6 +179,7 @@ def _sets_of(ids: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
     @F.arrow_udf("binary")
+    @tidied_column
     def shingles(column: pa.Array) -> pa.Array:
         return pa.array([s.tobytes() for s in shingle_sets(column, width)], pa.binary())
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import ctypes
 import math
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,3 +58,14 @@ def tidied(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]])
         give_back_memory()
 
     return run
+
+
+def tidied_column(function: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+    """``function`` for ``arrow_udf`` that gives its memory back after each batch."""
+    @wraps(function)
+    def run(*columns: pa.Array) -> pa.Array:
+        result = function(*columns)
+        give_back_memory()
+        return result
+
+    return run

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightcast.llm.storage import stored
+from flightcast.llm.storage import stored, tidied_column
 
 BLOCK_EXAMPLES = 64
 # Vowel signs and accents that are characters of their own belong to the word around them.
@@ -113,6 +113,7 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     own = F.broadcast(own.orderBy(F.xxhash64("example"), "example").limit(max_examples))
 
     @F.arrow_udf("map<string,int>")
+    @tidied_column
     def counts(texts: pa.Array) -> pa.Array:
         return pa.array([list(Counter(terms_of(t.as_py())).items()) for t in texts], pa.map_(pa.string(), pa.int32()))
 
@@ -125,6 +126,7 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
              .select("term").collect()}
 
     @F.arrow_udf("array<string>")
+    @tidied_column
     def present(column: pa.Array) -> pa.Array:
         return pa.array([list(terms.intersection(terms_of(t.as_py()))) for t in column], pa.list_(pa.string()))
 
@@ -146,6 +148,7 @@ def with_toxicity(docs: DataFrame, model: NearestExamples, text: str = "text", i
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the number of examples
 
     @F.arrow_udf("struct<score:double,evidence:array<bigint>>")
+    @tidied_column
     def score(texts: pa.Array) -> pa.Array:
         rows = [shared.value.score(t.as_py()) for t in texts]
         return pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.float64()),

@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from flightcast.llm.storage import tidied_column
+
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 # Texts are hashed in slices of about this many bytes, so that the numpy arrays stay small.
 SLICE_BYTES = 1 << 20
@@ -121,6 +123,7 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
 
 
 @F.arrow_udf(LongType())
+@tidied_column
 def word_count(texts: pa.Array) -> pa.Array:
     """Column function: number of words of each text, 0 for null."""
     return pa.array(word_counts(texts), pa.int64())
