@@ -16,7 +16,7 @@ from flightcast.sources import ingest, staging
 from flightcast.sources.extract import read_extract, write_extract
 from flightcast.sources.tables import read_table
 
-# The extraction call of the original workflow: calendar 2019 without 31 December, every carrier.
+# What is extracted by default: calendar 2019 without 31 December, every carrier.
 EXTRACT_FROM = "2019-01-01"
 EXTRACT_TILL = "2019-12-31"
 EXTRACT_CARRIER = "%"
