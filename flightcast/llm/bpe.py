@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from operator import add
 
@@ -18,14 +18,32 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models
+from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from flightcast.llm.storage import give_back_memory
-from flightcast.llm.words import SLICE_BYTES, WHITE_SPACE, batch_slices
+from flightcast.llm.words import SLICE_BYTES, batch_slices
 
-# Entries that a task keeps before it starts afresh; bounds on memory that never change a result.
+# Words that a task keeps before it starts afresh; a bound on memory that never changes a result.
 KEPT_WORDS = 200_000
-KEPT_PIECES = 50_000
+
+_PLAIN = re.compile(r"[\x09-\x0d\x20-\x7e]*")
+# Latin, Cyrillic, common punctuation, kana, Han and Hangul: every Unicode version classes these characters alike.
+SETTLED = re.compile("[\\x09-\\x0d\\x20-\\x7e\xa1-\u024f\u0400-\u045f\u2010-\u2027\u3001-\u3003\u3041-\u3094\u30a1-\u30fa"
+                      "\u4e00-\u9fa5\uac00-\ud7a3\uff01-\uff0f]*")
+
+
+class KnownWords(dict[str, tuple[bytes, str]]):
+    """Words with their ids and decoded text; words not met before are encoded on access."""
+
+    def __init__(self, encode: Callable[[str], tuple[bytes, str]]):
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, word: str) -> tuple[bytes, str]:
+        if len(self) >= KEPT_WORDS:
+            self.clear()
+        found = self[word] = self._encode(word)
+        return found
 
 
 class BoundaryEncoder:
@@ -40,17 +58,19 @@ class BoundaryEncoder:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self._tokens = {i: (i.to_bytes(4, "little"), name) for name, i in vocabulary.items()}
         self._model = self.tokenizer.model
-        self.kept: dict[str, tuple[bytes, str]] = {}  # words with their ids and decoded text
-        self.kept_pieces: dict[str, list[str]] = {}  # pieces beyond ASCII with their words
+        self.known_words = KnownWords(self._word)
         self._spec = spec["model"]
-        self._normalizing = [step["type"] for step in (spec["normalizer"] or {}).get("normalizers", [])]
-        steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
-        removed = [s for s in steps if s["type"] == "Split" and s["behavior"] == "Removed" and s["invert"]]
-        self._splitting = removed if [s["type"] for s in steps] == ["Split", "ByteLevel"] else []
         self._suffix = self._spec.get("end_of_word_suffix") or ""
+        normalizing = [step["type"] for step in (spec["normalizer"] or {}).get("normalizers", [])]
+        splitting = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
         unsupported = [k for k in ("dropout", "unk_token", "continuing_subword_prefix") if self._spec.get(k)]
         if self._spec["type"] != "BPE" or unsupported or spec.get("decoder") or spec.get("post_processor"):
             raise ValueError("only plain BPE vocabularies with word ends and no decoder are supported")
+        if normalizing != ["NFC", "Replace", "Lowercase"] or [s["type"] for s in splitting] != ["Split", "ByteLevel"] \
+                or splitting[0]["behavior"] != "Removed" or not splitting[0]["invert"]:
+            raise ValueError("only vocabularies of lower-case words without white space are supported")
+        pattern = splitting[0]["pattern"]["Regex"]
+        self._split, self._split_any = regex.compile(pattern), pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
 
     @cached_property
     def joined_pairs(self) -> frozenset[str]:
@@ -72,6 +92,8 @@ class BoundaryEncoder:
         return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
 
     def _word(self, word: str) -> tuple[bytes, str]:
+        if not (word.isascii() and word.isprintable()):
+            [(word, _)] = self.tokenizer.pre_tokenizer.pre_tokenize_str(word)  # one character for each byte
         *inner, last = self.fragments(word)
         ids = [token.id for token in self._model.tokenize(last)]
         if inner:
@@ -81,29 +103,14 @@ class BoundaryEncoder:
         tokens = [self._tokens[i] for i in ids]
         return b"".join([code for code, _ in tokens]), " ".join([name for _, name in tokens])
 
-    @cached_property
-    def _plain_words(self) -> re.Pattern | None:
-        """The vocabulary's splitting rule, for printable ASCII, which normalizing merely lower-cases."""
-        steps = self._normalizing == ["NFC", "Replace", "Lowercase"] and self._splitting
-        return regex.compile(steps[0]["pattern"]["Regex"]) if steps else None
-
     def _words(self, text: str) -> list[str]:
-        if self._plain_words and _PLAIN.fullmatch(text):
-            return self._plain_words.findall(text.lower())
-        words = []
-        for piece in _ASCII_SPACE.split(text):
-            if self._plain_words and _PLAIN.fullmatch(piece):
-                words += self._plain_words.findall(piece.lower())
-                continue
-            found = self.kept_pieces.get(piece)
-            if found is None:
-                if len(self.kept_pieces) >= KEPT_PIECES:
-                    self.kept_pieces.clear()
-                normal = self.tokenizer.normalizer.normalize_str(piece)
-                found = [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
-                self.kept_pieces[piece] = found
-            words += found
-        return words
+        """The normalized words of ``text``; printable ASCII is merely lower-cased."""
+        if _PLAIN.fullmatch(text):
+            return self._split.findall(text.lower())
+        normal = self.tokenizer.normalizer.normalize_str(text)
+        if SETTLED.fullmatch(text):
+            return self._split.findall(normal)
+        return [word for word, _ in self._split_any.pre_tokenize_str(normal)]
 
     @cached_property
     def _special_pattern(self) -> re.Pattern | None:
@@ -114,25 +121,14 @@ class BoundaryEncoder:
         """The ids of ``text`` as little-endian unsigned 32-bit integers, and the text that they decode to."""
         parts = self._special_pattern.split(text) if any(s in text for s in self.specials) else [text]
         encoded: list[tuple[bytes, str]] = []
-        kept = self.kept
         for i, part in enumerate(parts):
             if i % 2:
                 encoded.append(self._tokens[self.specials[part]])
-                continue
-            for word in self._words(part):
-                found = kept.get(word)
-                if found is None:
-                    if len(kept) >= KEPT_WORDS:
-                        kept.clear()
-                    found = kept[word] = self._word(word)
-                encoded.append(found)
+            else:
+                encoded += map(self.known_words.__getitem__, self._words(part))
         return b"".join([ids for ids, _ in encoded]), " ".join([decoded for _, decoded in encoded])
 
 
-_PLAIN = re.compile(r"[\x09-\x0d\x20-\x7e]*")
-_ASCII_SPACE = re.compile("[" + re.escape(WHITE_SPACE.decode()) + "]+")
-
-
 def _encoded(batches: Iterator[pa.Array], encoder: BoundaryEncoder) -> Iterator[pa.Array]:
     for texts in batches:
         # Ids take more room than their text, so results go back in small parts.

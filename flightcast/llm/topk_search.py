@@ -76,8 +76,8 @@ def best_matches(vectors: DataFrame, queries: DataFrame, k: int = 10, vec_id: st
     """(query_id, rank, vec_id, score): the ``k`` vectors with the largest inner product with each query.
 
     Both tables hold integer vectors.  A query never finds rows with its own id, and equal scores go to the smaller
-    id.  Vectors that are null, have null components or an unusual length take no part.  Blocks of queries meet
-    blocks of vectors, so no task holds more than one block of each.
+    id.  Vectors that are null or have null components take no part, and a query meets the vectors of its own length.
+    Blocks of queries meet blocks of vectors, so no task holds more than one block of each.
     """
     rows = stored(usable_vectors(vectors, vec_id, vector).select("id", F.col("vector").cast("array<bigint>").alias("vector")),
                   "search-vectors")
@@ -87,7 +87,7 @@ def best_matches(vectors: DataFrame, queries: DataFrame, k: int = 10, vec_id: st
 
     def placed(df: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
         place = F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
-        return df.select("id", "vector", place.alias(own), F.explode(F.sequence(F.lit(0), F.lit(m - 1))).alias(other))
+        return df.select("id", "vector", F.size("vector").alias("length"), place.alias(own), F.explode(F.sequence(F.lit(0), F.lit(m - 1))).alias(other))
 
     def search(found: pa.Table, sought: pa.Table) -> pa.Table:
         result = [(np.zeros(0, np.int64),) * 3]
@@ -98,7 +98,7 @@ def best_matches(vectors: DataFrame, queries: DataFrame, k: int = 10, vec_id: st
             result += [(np.full(len(ids), query_id), ids, scores) for query_id, (ids, scores) in zip(asked_ids, found)]
         return pa.table([np.concatenate(column) for column in zip(*result)], names=["query_id", "vec_id", "score"])
 
-    cells = ["block", "query_block"]
+    cells = ["block", "query_block", "length"]
     best = placed(rows, "block", parts, "query_block", query_parts).groupBy(*cells).cogroup(
         placed(asked, "query_block", query_parts, "block", parts).groupBy(*cells)).applyInArrow(
         search, "query_id bigint, vec_id bigint, score bigint")

@@ -2,7 +2,7 @@
 
 A rotation of the vectors' principal axes is learned so that the signs of the rotated components lose as little as
 possible; several rotations from different starts give ``TABLES`` keys of ``KEY_BITS`` bits.  Vectors that agree in
-any key meet in that table's bucket and are compared by their exact cosine.  A linked pair is counted in the first
+any key and in length meet in that table's bucket and are compared by their exact cosine.  A linked pair is counted in the first
 table where it meets.  Equal vectors count as one from the start, and large buckets are compared in blocks.
 """
 
@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +36,7 @@ def learn_rotations(sample: np.ndarray, bits: int, rounds: int = 30) -> tuple[np
     """Centre of the sample and a projection to at least ``bits`` balanced, mutually independent signs."""
     centre = sample.mean(axis=0)
     centred = sample - centre
-    _, _, axes = np.linalg.svd(centred, full_matrices=False) if len(sample) >= sample.shape[1] else (
-        None, None, np.eye(sample.shape[1]))
+    _, _, axes = np.linalg.svd(centred, full_matrices=False)
     projected, parts = centred @ axes.T, []
     random = np.random.Generator(np.random.PCG64(5))
     for _ in range(-(-bits // sample.shape[1])):
@@ -49,6 +49,18 @@ def learn_rotations(sample: np.ndarray, bits: int, rounds: int = 30) -> tuple[np
     return centre, np.hstack(parts)[:, :bits]
 
 
+def random_planes(length: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Centre and projection for vectors of a length too rare to learn from, the same in every process."""
+    return np.zeros(length), np.random.Generator(np.random.PCG64(length)).standard_normal((length, bits))
+
+
+def same_length(vectors: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
+    """Positions of the vectors of each length."""
+    lengths = np.asarray(pc.list_value_length(vectors))
+    for length in np.unique(lengths):
+        yield np.flatnonzero(lengths == length)
+
+
 def table_keys(units: np.ndarray, centre: np.ndarray, projection: np.ndarray) -> np.ndarray:
     """One row of ``TABLES`` keys for each vector."""
     signs = ((units - centre) @ projection >= 0).reshape(len(units), TABLES, KEY_BITS)
@@ -57,7 +69,8 @@ def table_keys(units: np.ndarray, centre: np.ndarray, projection: np.ndarray) ->
 
 def _bucket_links(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     """(id, links, root): linked vectors met in each block, and the smallest id reached inside it."""
-    for table in whole_groups(batches, "block"):
+    tables = (group.take(rows) for group in whole_groups(batches, "block") for rows in same_length(group["vector"]))
+    for table in tables:
         groups, ids, copies, number, part, own = (
             table[c].to_numpy() for c in ("block", "id", "copies", "table", "part", "own"))
         units, keys = unit(matrix(table["vector"])), matrix(table["keys"], np.int32)
@@ -91,7 +104,8 @@ def linked_vectors(df: DataFrame, vec_id: str = "vec_id", vector: str = "embeddi
     """(id, links, component) of every row with an id: vectors linked to it, and the smallest id it reaches.
 
     Vectors of equal, non-null ``label`` are linked if their cosine is at least ``threshold``.  Vectors that are null,
-    zero, of unusual length or with null or non-finite components are linked with nothing.  Only the rotations are
+    zero or with null or non-finite components are linked with nothing, and vectors of different length are not
+    linked with each other.  Only the rotations are
     learned from a sample, of at most ``sample`` vectors; all are indexed.  No pair below the threshold is linked, and
     a pair at a cosine of 0.93 is missed about once in a thousand, nearer ones far less often.
     """
@@ -103,19 +117,25 @@ def linked_vectors(df: DataFrame, vec_id: str = "vec_id", vector: str = "embeddi
     everyone = df.select(F.col(vec_id).cast("bigint").alias("id")).where("id is not null").distinct()
     if not len(drawn):
         return everyone.select("id", F.lit(0).cast("bigint").alias("links"), F.col("id").alias("component"))
-    centre, projection = learn_rotations(unit(matrix(drawn)), TABLES * KEY_BITS)
+    samples = [matrix(drawn.take(pa.array(rows))) for rows in same_length(drawn)]
+    # A length is learned from at least as many vectors as it has components, which bounds how many lengths there are.
+    learned = {s.shape[1]: learn_rotations(unit(s), TABLES * KEY_BITS) for s in samples if len(s) >= s.shape[1]}
 
     @F.arrow_udf("array<int>")
     def keys_of(vectors: pa.Array) -> pa.Array:
-        return pa.array(list(table_keys(unit(matrix(vectors)), centre, projection)), pa.list_(pa.int32()))
+        keys = np.zeros((len(vectors), TABLES), np.int32)
+        for rows in same_length(vectors):
+            units = unit(matrix(vectors.take(pa.array(rows))))
+            keys[rows] = table_keys(units, *(learned.get(units.shape[1]) or random_planes(units.shape[1], TABLES * KEY_BITS)))
+        return pa.array(list(keys), pa.list_(pa.int32()))
 
     def links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _bucket_links(batches, threshold)
 
     coded = stored(same.select(F.col("first").alias("id"), "label", "copies", "vector", keys_of("vector").alias("keys")),
                    "vector-codes")
-    placed = coded.select("id", "label", F.posexplode("keys").alias("table", "key"))
-    bucket = ["label", "table", "key"]
+    placed = coded.select("id", "label", F.size("vector").alias("length"), F.posexplode("keys").alias("table", "key"))
+    bucket = ["label", "length", "table", "key"]
     blocks = F.ceil(F.col("n") / BLOCK_VECTORS).cast("int")
     shared = placed.groupBy(bucket).agg(F.count("*").alias("n")).where("n > 1").select(*bucket, blocks.alias("blocks"))
     # Blocks i and j of a bucket meet in the cell (i, j); each vector goes to all cells of its block.

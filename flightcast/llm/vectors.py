@@ -11,15 +11,12 @@ from pyspark.sql import functions as F
 def usable_vectors(df: DataFrame, vec_id: str, vector: str) -> DataFrame:
     """(id, vector: array of double, and all columns of ``df`` as ``row``) of the vectors that can be compared.
 
-    Left out are rows without an id, null vectors, vectors with null, NaN or infinite components, and vectors whose
-    length is not the most common one.
+    Left out are rows without an id, null and empty vectors, and vectors with null, NaN or infinite components.
     """
     rows = df.select(F.struct("*").alias("row"), F.col(vec_id).cast("bigint").alias("id"),
                      F.col(vector).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = rows.where(F.col("id").isNotNull() & F.col("vector").isNotNull() & finite & (F.size("vector") > 0))
-    length = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("vector") == (length["n"] if length else 0))
+    return rows.where(F.col("id").isNotNull() & F.col("vector").isNotNull() & finite & (F.size("vector") > 0))
 
 
 def matrix(column: pa.Array | pa.ChunkedArray, kind: type = np.float64) -> np.ndarray:

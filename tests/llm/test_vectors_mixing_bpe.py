@@ -51,6 +51,21 @@ def test_top_matches(spark):
     assert len(got) == 8 * 7
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    random = np.random.default_rng(9)
+    pairs = {length: random.standard_normal(length).tolist() for length in (1, 2, 3, 40)}
+    rows = [(10 * n + copy, [x * (1 + copy) for x in v], 1) for n, v in pairs.items() for copy in (0, 1)]
+    rows += [(1000 + i, random.standard_normal(8).tolist(), 1) for i in range(50)]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
+    got = {r.id: (r.links, r.component) for r in vector_dedup.linked_vectors(df).collect()}
+    assert all(got[10 * n + copy] == (1, 10 * n) for n in pairs for copy in (0, 1))
+
+    whole = df.selectExpr("vec_id", "transform(embedding, x -> floor(x * 1000)) as embedding")
+    best = topk_search.best_matches(whole, whole.where("vec_id in (20, 1000)"), 5).collect()
+    assert [r.vec_id for r in best if r.query_id == 20] == [21]
+    assert len([r for r in best if r.query_id == 1000 and r.vec_id > 1000]) == 5
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 90), (95, 100), (7, 7)]
     got = components.connected(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
@@ -94,7 +109,8 @@ def test_encoding_round_trip(spark):
     library = Tokenizer.from_str(definition)
     library.no_truncation()
     texts = ["", None, "Don't  STOP\n2024!", "ΟΔΟΣ É é ŉ İi ß 日本語 😀👍🏽", "a<|endoftext|>b <|startoftext|>", "\x00\x1cx\x85y",
-             "zq" * 5000, "ﬁ K Å q̣̇"]
+             "zq" * 5000, "l'été d'ÉLAN’s 50€ Straße ¡no! Привет",
+             " ".join(f"a{c}1{c}B" for c in map(chr, range(0xa1, 0x10000)) if bpe.SETTLED.fullmatch(c)), "ﬁ K Å q̣̇"]
     got = bpe.with_tokens(spark.createDataFrame(enumerate(texts), "i int, text string"), definition).collect()
     for row in got:
         ids = library.encode(row.text or "", add_special_tokens=False).ids
