@@ -8,7 +8,7 @@ import pytest
 from compare import assert_same
 from conftest import data_root
 
-MODULES = ["history", "encoding", "cleaning", "profiling", "evaluation", "weather", "ingest", "streams"]
+MODULES = ["history", "encoding", "cleaning", "profiling", "evaluation", "weather", "ingest", "streams", "schedule"]
 NOT_QUERIES = {"ID_SQL", "MODEL_SQL", "ORDINAL_SQL", "TAIL_KEY_SQL", "CLEAN_WEATHER_SQL"}
 
 
