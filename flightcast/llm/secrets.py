@@ -24,8 +24,9 @@ _KEYWORD = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-# name = "literal", "name": 'literal', name := other, <name>literal</name>
-_PAIR = re.compile(r"""(?<![\w$.-])(?P<name>[A-Za-z_$][\w$.-]*+)["'\]]{0,2}[ \t]*+(?::=|=>|=(?!=)|:)[ \t]*+"""
+# name = "literal", "name": 'literal', name: type = "literal", name := other, <name>literal</name>
+_PAIR = re.compile(r"""(?<![\w$.-])(?P<name>[A-Za-z_$][\w$.-]*+)["'\]]{0,2}[ \t]*+"""
+                   r"""(?::[ \t]*+[A-Za-z_][\w.<>\[\]|?]*+[ \t]*+=(?![=>])|:=|=>|=(?!=)|:)[ \t]*+"""
                    r"""(?:"(?P<double>[^"\n]*+)"|'(?P<single>[^'\n]*+)'|(?P<bare>[^\s"',;(){}<>\[\]]++))"""
                    r"""|<(?P<tag>[A-Za-z_][\w.-]*+)>(?P<inner>[^<>\n]*+)</""", re.ASCII)
 _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")

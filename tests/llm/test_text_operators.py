@@ -215,3 +215,10 @@ def test_empty_table(spark, docs):
     assert passage_dedup.without_repeated_passages(empty).count() == 0
     assert line_dedup.without_repeated_lines(empty).count() == 0
     assert minhash_dedup.near_duplicates(empty).count() == 0
+
+
+def test_secrets_behind_type_annotations():
+    # Credentials made up for the test.
+    for text in ('db_password: str = "Xk29fLq0Zt"', 'const password: string = "Xk29fLq0Zt";', 'api_token: Optional[str]="Xk29fLq0Zt"'):
+        found = [text[s["start"]:s["end"]] for s in secrets.find_secrets(text, 0.6) if s["kind"] == "literal"]
+        assert found == ["Xk29fLq0Zt"], text
