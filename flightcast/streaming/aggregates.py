@@ -60,13 +60,14 @@ def latest_weather(stream: DataFrame) -> DataFrame:
                       F.col("_best.requested_at").alias("requested_at"))
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """A Parquet file stream in arrival order, ``files_per_batch`` files per micro-batch.
+def file_stream(spark: SparkSession, path: str, schema: StructType, batch_size: int = 1 << 30) -> DataFrame:
+    """A Parquet file stream in arrival order, files of about ``batch_size`` bytes per micro-batch.
 
-    ``path`` is a folder that receives files; a single stored file is streamed
+    Each micro-batch reports from every state partition and writes the whole table, so their number follows the amount
+    of data and not the number of files.  ``path`` is a folder that receives files; a single stored file is streamed
     from its folder with a name filter.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_size)
     if is_file(spark, path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)

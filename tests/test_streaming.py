@@ -35,3 +35,11 @@ def test_late_rows_and_restart(spark):
     run_to_completion(airport_daily_counts(stream()), out, ck)
     final = {(r[0], r[1]): (r[2], r[3]) for r in spark.read.parquet(out).collect()}
     assert final == {(1, D(2020, 1, 2)): (3, 15.0), (1, D(2020, 1, 1)): (1, 4.0), (2, D(2020, 1, 2)): (1, 6.0)}
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    rows = [_flight(i, D(2020, 1, 2), 1.0) for i in range(6)]
+    spark.createDataFrame(rows, FLIGHTS).repartition(6).write.parquet(str(tmp_path / "in"))
+    run_to_completion(airport_daily_counts(file_stream(spark, str(tmp_path / "in"), FLIGHTS)), str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 6
+    assert [name for name in os.listdir(tmp_path / "ck/commits") if name.isdigit()] == ["0"]
