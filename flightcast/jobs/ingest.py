@@ -61,7 +61,7 @@ def _flight_ingest(spark, folder, name, schema, with_outcomes, partitioned):
     ingest.write_table(invalid, os.path.join(out, "quarantine"))
     table = os.path.join(out, "clean")
     if partitioned:
-        ingest.write_table(ingest.with_year_month(clean), table, partition_by=("year", "month"))
+        ingest.write_table(ingest.with_year_month(clean), table, partition_by=("year", "month"), together=True)
     else:
         ingest.write_table(clean, table)
     return ingest.read_clean(spark, table, schema)

@@ -49,15 +49,22 @@ def validate(df: DataFrame, checks: Sequence[tuple[str, Column]]) -> tuple[DataF
     return valid, invalid
 
 
-def collapse_repeats(df: DataFrame) -> DataFrame:
+def collapse_repeats(df: DataFrame, by: str | None = None) -> DataFrame:
     """One row per distinct row (null equals null).  Planned as an aggregate with map-side
-    partial aggregation, so heavily repeated rows collapse before the shuffle."""
-    return df.dropDuplicates()
+    partial aggregation, so heavily repeated rows collapse before the shuffle.
 
+    With ``by``, rows move once, to the task of their value in that column, and stay together for a partitioned write.
+    """
+    return (df.repartition(by) if by else df).dropDuplicates()
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
-    """Replace the table at ``path``; folders are written by as many tasks as their size calls for."""
-    if partition_by:
+
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet",
+                together: bool = False) -> None:
+    """Replace the table at ``path``; folders are written by as many tasks as their size calls for.
+
+    ``together`` says that each task already holds the rows of few folders, so they are written from where they are.
+    """
+    if partition_by and not together:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "static")
     (writer.partitionBy(*partition_by) if partition_by else writer).save(path)
@@ -73,9 +80,9 @@ def with_year_month(df: DataFrame, date_col: str = "fl_date") -> DataFrame:
 
 
 def clean_flights(raw: DataFrame, with_outcomes: bool = True) -> tuple[DataFrame, DataFrame]:
-    """(distinct valid flights, invalid flights with reason)."""
+    """(distinct valid flights, those of a day in one task; invalid flights with reason)."""
     valid, invalid = validate(raw, flight_checks(with_outcomes))
-    return collapse_repeats(valid), invalid
+    return collapse_repeats(valid, by="fl_date"), invalid
 
 
 def conflict_free(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:

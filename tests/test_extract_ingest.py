@@ -95,3 +95,12 @@ def test_ingest_jobs_write_their_tables(spark):
     first = _rows(jobs.ingest_flights(spark, folder))
     assert _rows(jobs.ingest_flights(spark, folder)) == first
     assert jobs.ingest_passengers(spark, folder).count() > 0
+
+
+def test_clean_flights_move_once(spark, tmp_path):
+    raw = read_table(spark, os.path.join(data_root(), "sf0.001"), "flights")
+    clean, _ = ingest.clean_flights(raw.unionAll(raw))
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and clean.count() == raw.distinct().count()
+    ingest.write_table(ingest.with_year_month(clean), str(tmp_path), ("year", "month"), together=True)
+    assert spark.read.parquet(str(tmp_path)).count() == clean.count()
