@@ -90,3 +90,17 @@ def test_round_trip_predictions_agree(spark):
     for r in rows:
         assert r["prediction_saved"] is not None
         assert abs(r["prediction_saved"] - r["prediction_loaded"]) <= 1e-12 * max(1.0, abs(r["prediction_saved"]))
+
+
+def test_robust_fits_take_few_passes(spark, monkeypatch):
+    random = np.random.default_rng(6)
+    x = random.normal(size=(3000, 2))
+    y = 3 * x[:, 0] - x[:, 1] + random.standard_t(2, size=3000)
+    rows = spark.createDataFrame([(float(a), float(b), float(c)) for (a, b), c in zip(x, y)], "a double, b double, y double").cache()
+    passes, run = [], linear.sum_partials
+    monkeypatch.setattr(linear, "sum_partials", lambda *args: passes.append(1) or run(*args))
+    theta, converged = linear.fit_linear(rows, ["a", "b"], "y", [linear.LinearSpec(linear.HUBER, 0.0001)], max_iter=500, tol=1e-13)
+    assert converged.all() and len(passes) <= 25
+    best = _objective(x, y, theta[0], linear.HUBER, 0.0001, 0.0)
+    for _ in range(50):
+        assert _objective(x, y, theta[0] + random.normal(scale=1e-3, size=3), linear.HUBER, 0.0001, 0.0) >= best - 1e-10
