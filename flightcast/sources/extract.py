@@ -17,7 +17,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightcast.config import list_folder
+from flightcast.config import folders_written_at_once, list_folder
 from flightcast.schemas import EXTRACT_COLUMNS, FLIGHTS
 from pyspark.sql.types import StructType
 
@@ -96,8 +96,9 @@ def write_extract(flights: DataFrame, path: str, date_from: str, date_till: str,
         names = F.create_map(*[F.lit(v) for month in group for v in (month, parts[month])])
         chunk = rows.where((F.col("fl_date") >= F.lit(group[0])) & (F.col("fl_date") < F.lit(_next_month(group[-1]))))
         chunk = chunk.withColumn("part", names[F.trunc("fl_date", "month")]).where("part is not null")
-        (chunk.write.mode("overwrite").option("partitionOverwriteMode", "static" if i == 0 and not resume else "dynamic")
-         .options(**CSV_OPTIONS).partitionBy("part").csv(path))
+        with folders_written_at_once(spark, months_per_write):
+            (chunk.write.mode("overwrite").option("partitionOverwriteMode", "static" if i == 0 and not resume else "dynamic")
+             .options(**CSV_OPTIONS).partitionBy("part").csv(path))
         finished = spark.createDataFrame([(parts[month],) for month in group], "part string").coalesce(1)
         finished.write.mode("append").parquet(f"{path}/{FINISHED}")
 

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from conftest import data_root
 from flightcast.jobs import ingest as jobs
@@ -104,3 +105,11 @@ def test_clean_flights_move_once(spark, tmp_path):
     assert plan.count("Exchange hashpartitioning") == 1 and clean.count() == raw.distinct().count()
     ingest.write_table(ingest.with_year_month(clean), str(tmp_path), ("year", "month"), together=True)
     assert spark.read.parquet(str(tmp_path)).count() == clean.count()
+
+
+def test_extract_writes_months_without_sorting(spark, tmp_path, monkeypatch):
+    setting, open_files, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.csv
+    monkeypatch.setattr(DataFrameWriter, "csv", lambda *a, **k: open_files.append(int(spark.conf.get(setting))) or write(*a, **k))
+    f = read_table(spark, os.path.join(data_root(), "sf0.001"), "flights")
+    extract.write_extract(f, str(tmp_path), "2019-01-01", "2019-12-31")
+    assert open_files == [12] and spark.conf.get(setting) == "0"
