@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from flightcast.config import list_folder
+from flightcast.config import folders_written_at_once, list_folder
 from flightcast.sources.files import CSV_OPTIONS, READ_OPTIONS
 from flightcast.sources.tables import nan_to_null
 
@@ -21,12 +21,16 @@ BATCH = "batch"
 LOADED = "_loaded"
 # A file with line breaks inside texts is read by one task, so files stay small.
 ROWS_PER_FILE = 1_000_000
+# Batches that a task writes side by side.
+OPEN_BATCHES = 32
 
 
 def stage_batches(df: DataFrame, folder: str, batch: Column) -> None:
-    """Write ``df`` as one folder of CSV files for each value of ``batch``, in place of what is staged there."""
+    """Write ``df`` as one folder of gzipped CSV files for each value of ``batch``, in place of what is staged there."""
     named = df.withColumn(BATCH, batch.cast("string"))
-    named.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).partitionBy(BATCH).csv(folder)
+    options = {**CSV_OPTIONS, "maxRecordsPerFile": ROWS_PER_FILE, "compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+    with folders_written_at_once(df.sparkSession, OPEN_BATCHES):
+        named.write.mode("overwrite").options(**options).partitionBy(BATCH).csv(folder)
 
 
 def _staged(spark: SparkSession, folder: str) -> dict[str, list[str]]:
@@ -56,8 +60,9 @@ def load_batches(spark: SparkSession, folder: str, table: str, schema: StructTyp
         rows = spark.read.schema(typed).options(**READ_OPTIONS, basePath=folder).csv([os.path.join(folder, n) for n in new])
         clean = [nan_to_null(F.col(f.name)).alias(f.name) if f.dataType.typeName() in ("double", "float") else f.name
                  for f in schema.fields]
-        rows.select(*clean, BATCH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            BATCH).parquet(table)
+        with folders_written_at_once(spark, OPEN_BATCHES):
+            rows.select(*clean, BATCH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                BATCH).parquet(table)
         record = spark.createDataFrame(list(new.items()), "folder string, files array<string>").coalesce(1)
         record.withColumn("at", F.current_timestamp()).write.mode("append").parquet(os.path.join(table, LOADED))
     present = [os.path.join(table, name) for name, _ in list_folder(spark, table) if name in staged]

@@ -3,10 +3,13 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from flightcast.sources import staging
 
+# How many folders a task writes without sorting its rows; 0 sorts them all.
+SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 SCHEMA = "name string, day date, delay double, n bigint"
 # Made-up texts with everything that CSV can mangle.
 TEXTS = ["  outer  ", " ", "\t", "two\nlines", "cr\r\nlf\r", 'a "quoted", part', '"', "\\", "\\N", "NA", "null", "Ærø, é", "#x", "name"]
@@ -43,3 +46,12 @@ def test_only_new_batches_are_read(spark, rows, tmp_path):
     assert files < {f.name for f in (tmp_path / "table").glob("batch=*/*.parquet")}
     staging.stage_batches(more, staged, F.lit("9"))
     assert _sorted(staging.load_batches(spark, staged, table, rows.schema)) == _sorted(more)
+
+
+def test_batches_are_staged_compressed_and_without_sorting(spark, rows, tmp_path, monkeypatch):
+    open_files, write = [], DataFrameWriter.csv
+    monkeypatch.setattr(DataFrameWriter, "csv", lambda *a, **k: open_files.append(int(spark.conf.get(SETTING))) or write(*a, **k))
+    staging.stage_batches(rows, str(tmp_path), F.month("day"))
+    assert open_files[0] >= 4 and spark.conf.get(SETTING) == "0"
+    staged = list(tmp_path.glob("batch=*/part-*"))
+    assert staged and all(f.name.endswith(".gz") for f in staged)
