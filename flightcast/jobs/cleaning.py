@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightcast.operators.cleaning import fence_table, impute, remove_outliers as drop_outliers
 from flightcast.operators.cleaning import select_features
-from flightcast.operators.sampling import exact_sample, page, split_column
+from flightcast.operators.sampling import page, sample_with_repeats, split_column
 from flightcast.schemas import DEFAULT_MODEL_COLUMNS, FLIGHTS, ID_COLUMNS
 from flightcast.sources.tables import read_table
 
@@ -83,10 +83,7 @@ def sample_flights(spark: SparkSession, folder: str, n: int = SAMPLE_SIZE, seed:
     the seed and the rows' values, not on files or partitions.
     """
     raw = spark.read.parquet(f"{folder}/flights.parquet")
-    counted = raw.where(F.col("arr_delay") < F.lit(cap)).groupBy(*raw.columns).agg(F.count("*").alias("_copies"))
-    eligible = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copies")
-    picked = exact_sample(eligible, n, seed, [*raw.columns, "_copy"])
-    return picked.select(*DEFAULT_MODEL_COLUMNS)
+    return sample_with_repeats(raw.where(F.col("arr_delay") < F.lit(cap)), n, seed).select(*DEFAULT_MODEL_COLUMNS)
 
 
 def train_test_split(spark: SparkSession, folder: str, ratio: float = 0.75, seed: int = SEED) -> DataFrame:

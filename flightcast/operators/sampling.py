@@ -11,7 +11,11 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightcast.config import stored
+
 _UNIT = float(1 << 53)
+# Keys of repeated rows that are sent to every task (8 bytes each); more of them are joined by a shuffle.
+BROADCAST_KEYS = 2_000_000
 
 
 def uniform_hash(seed: int, *columns: Column) -> Column:
@@ -42,10 +46,40 @@ def exact_sample(df: DataFrame, n: int, seed: int, identity: Sequence[str]) -> D
     index).  The n rows with the smallest seeded hash are kept; Spark plans this as
     a per-partition top-n and a merge, never a full sort.
     """
-    key = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in identity])
+    key = _sample_key(seed, *[F.col(c) for c in identity])
     return df.withColumn("_sample_key", key).orderBy("_sample_key", *identity).limit(n).drop("_sample_key")
 
 
+def _sample_key(seed: int, *identity: Column) -> Column:
+    return F.xxhash64(F.lit(int(seed)), *identity)
+
+
+def _may_be_drawn(df: DataFrame, n: int, seed: int) -> DataFrame:
+    """The rows that can be among the ``n`` smallest keys of all numbered copies: a few, and all repeated rows.
+
+    The first copies of n different rows already have keys up to a bound, so a row above it can only be drawn as a later
+    copy.  Only the keys are shuffled to find both.
+    """
+    rows = df.withColumn("_first_key", _sample_key(seed, *[F.col(c) for c in df.columns], F.lit(1).cast("bigint")))
+    keys = stored(rows.groupBy("_first_key").agg(F.count("*").alias("copies")), "sample-keys")
+    bound = keys.orderBy("_first_key").limit(n).agg(F.max("_first_key")).first()[0]
+    above = F.col("_first_key") > F.lit(bound)
+    repeated = keys.where(above & (F.col("copies") > 1)).select("_first_key")
+    repeated = F.broadcast(repeated) if repeated.count() <= BROADCAST_KEYS else repeated
+    later = rows.where(above).join(repeated, "_first_key", "left_semi").select(*df.columns)
+    return rows.where(~above).select(*df.columns).unionAll(later)
+
+
+def sample_with_repeats(df: DataFrame, n: int, seed: int) -> DataFrame:
+    """Exactly min(n, rows) rows without replacement, where repeated rows are numbered so that each is its own candidate.
+
+    The draw depends only on the seed and the rows' values, not on files or partitions.
+    """
+    counted = _may_be_drawn(df, n, seed).groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    eligible = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copies")
+    return exact_sample(eligible, n, seed, [*df.columns, "_copy"]).drop("_copy")
+
+
 def total_order(columns: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in columns]
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from flightcast.jobs import cleaning
+from flightcast.operators import sampling
 from flightcast.operators.cleaning import fence_table, impute, remove_outliers
 from flightcast.operators.sampling import split_column
 
@@ -77,3 +78,18 @@ def test_pages_cover_rows_once(spark):
     for offset in range(0, n, 1000):
         seen += page(f, cleaning.PAGE_ORDER, offset, 1000).count()
     assert seen == n
+
+
+def test_samples_number_only_rows_that_can_be_drawn(spark, monkeypatch):
+    rows = spark.range(5000).select((F.col("id") % 4900).alias("a"), F.lit("x").alias("b"))
+    counted = rows.groupBy("a", "b").agg(F.count("*").alias("copies"))
+    copies = counted.select("a", "b", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    expected = [sampling.exact_sample(copies, n, 3, ["a", "b", "copy"]).select("a", "b").collect() for n in (50, 9000)]
+    eligible, draw = [], sampling.exact_sample
+    monkeypatch.setattr(sampling, "exact_sample", lambda df, *a: eligible.append(df.count()) or draw(df, *a))
+    for broadcast in (1000, 0):
+        monkeypatch.setattr(sampling, "BROADCAST_KEYS", broadcast)
+        found = [sampling.sample_with_repeats(rows, n, 3).collect() for n in (50, 9000)]
+        assert list(map(sorted, found)) == list(map(sorted, expected))
+    assert eligible[0] <= 250 and eligible[1] == 5000
+    assert sampling.sample_with_repeats(rows.limit(0), 5, 3).count() == 0
