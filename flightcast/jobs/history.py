@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightcast.config import stored_by_day
 from flightcast.operators.history import RollingSpec, attach_histories, keyed_history
 from flightcast.schemas import ID_COLUMNS
 from flightcast.sources.tables import read_table
@@ -126,8 +127,10 @@ TAXI_PLAN = [
 
 def _attach_job(spark: SparkSession, folder: str, plan, measures: list[str]) -> DataFrame:
     f = _flights(spark, folder).select(*ID_COLUMNS, *measures)
-    out = attach_histories(f, plan)
-    return out.select(*ID_COLUMNS, *[s.name for _, specs in plan for s in specs])
+    several = len(plan) > 1
+    out = attach_histories(f.repartition("fl_date") if several else f, plan, history=f)
+    out = out.select(*ID_COLUMNS, *[s.name for _, specs in plan for s in specs])
+    return stored_by_day(out, "histories") if several else out
 
 
 def rolling_taxi(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,13 @@
 """The lagged rolling mean: hand-computed frames, key isolation and row preservation."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
+from conftest import data_root
+from flightcast import config
+from flightcast.jobs import history
 from flightcast.operators.history import RollingSpec, attach_histories, keyed_history
 
 D = dt.date
@@ -64,3 +68,17 @@ def test_routes_are_keys_of_their_own(spark):
     out = {(r["fl_date"].day, r["a"], r["b"]): r["by_route"] for r in attach_histories(df, plan).collect()}
     assert out[9, 1, 2] == 1.5 and out[9, 2, 1] == 100.0 and out[8, 1, 2] is None and out[9, 1, None] is None
     assert len(out) == 19
+
+
+def test_flights_move_once_for_all_histories(spark, monkeypatch):
+    plans, stored = [], config.stored
+
+    def noted(df, job):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, job)
+
+    monkeypatch.setattr(config, "stored", noted)
+    with config.session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        history.rolling_arr_delay(spark, os.path.join(data_root(), "sf0.001"))
+    moved = [line for line in plans[-1].splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("REPARTITION_BY_COL" in line for line in moved) == 1 and len(moved) == 9
