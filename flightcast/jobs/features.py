@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from flightcast.config import work_dir
 from flightcast.plans.artifacts import write
-from flightcast.plans.features import BOOSTED, LABEL, feature_table as build_feature_table, with_missing_flags
+from flightcast.plans.features import BOOSTED, LABEL, stored_features, with_missing_flags
 from flightcast.sources.tables import read_table
 
 
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """Every flight with its 53 model features (history, month, weather, holiday, interactions) and raw label."""
-    return build_feature_table(read_table(spark, folder, "flights"), read_table(spark, folder, "weather"),
-                               read_table(spark, folder, "holidays"), BOOSTED)
+    return stored_features(read_table(spark, folder, "flights"), read_table(spark, folder, "weather"),
+                           read_table(spark, folder, "holidays"), features=BOOSTED)
 
 
 def missing_value_flags(spark: SparkSession, folder: str) -> DataFrame:

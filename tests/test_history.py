@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from flightcast import config
-from flightcast.jobs import history
+from flightcast.jobs import features, history
 from flightcast.operators.history import RollingSpec, attach_histories, keyed_history
 
 D = dt.date
@@ -73,12 +73,26 @@ def test_routes_are_keys_of_their_own(spark):
 def test_flights_move_once_for_all_histories(spark, monkeypatch):
     plans, stored = [], config.stored
 
-    def noted(df, job):
+    def noted(df, job, **options):
         plans.append(df._jdf.queryExecution().executedPlan().toString())
-        return stored(df, job)
+        return stored(df, job, **options)
 
     monkeypatch.setattr(config, "stored", noted)
     with config.session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         history.rolling_arr_delay(spark, os.path.join(data_root(), "sf0.001"))
     moved = [line for line in plans[-1].splitlines() if "Exchange hashpartitioning" in line]
     assert sum("REPARTITION_BY_COL" in line for line in moved) == 1 and len(moved) == 9
+
+
+def test_feature_rows_are_not_moved_by_their_keys(spark, monkeypatch):
+    plans, stored = [], config.stored
+
+    def noted(df, job, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, job, **options)
+
+    monkeypatch.setattr(config, "stored", noted)
+    with config.session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        features.feature_table(spark, os.path.join(data_root(), "sf0.001"))
+    moved = [line for line in plans[-1].splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("REPARTITION_BY_COL" in line for line in moved) == 1 and not any("_probe_key" in line for line in moved)
