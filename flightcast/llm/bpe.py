@@ -11,9 +11,11 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterator
-from functools import cached_property
+from functools import cached_property, partial
 from operator import add
+from weakref import proxy
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -32,14 +34,14 @@ SETTLED = re.compile("[\\x09-\\x0d\\x20-\\x7e\xa1-\u024f\u0400-\u045f\u2010-\u20
                       "\u4e00-\u9fa5\uac00-\ud7a3\uff01-\uff0f]*")
 
 
-class KnownWords(dict[str, tuple[bytes, str]]):
-    """Words with their ids and decoded text; words not met before are encoded on access."""
+class KnownWords(dict[str, bytes]):
+    """Words with their ids; words not met before are encoded on access."""
 
-    def __init__(self, encode: Callable[[str], tuple[bytes, str]]):
+    def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
         self._encode = encode
 
-    def __missing__(self, word: str) -> tuple[bytes, str]:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= KEPT_WORDS:
             self.clear()
         found = self[word] = self._encode(word)
@@ -56,33 +58,28 @@ class BoundaryEncoder:
         self.tokenizer.no_padding()
         self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self._tokens = {i: (i.to_bytes(4, "little"), name) for name, i in vocabulary.items()}
+        self._names = np.full(max(vocabulary.values()) + 1, None, object)
+        self._names[list(vocabulary.values())] = list(vocabulary)
         self._model = self.tokenizer.model
-        self.known_words = KnownWords(self._word)
-        self._spec = spec["model"]
-        self._suffix = self._spec.get("end_of_word_suffix") or ""
+        # The words must not keep their encoder alive: its memory is wanted as soon as a task ends.
+        self.known_words = KnownWords(partial(BoundaryEncoder._word, proxy(self)))
+        model = spec["model"]
         normalizing = [step["type"] for step in (spec["normalizer"] or {}).get("normalizers", [])]
         splitting = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
-        unsupported = [k for k in ("dropout", "unk_token", "continuing_subword_prefix") if self._spec.get(k)]
-        if self._spec["type"] != "BPE" or unsupported or spec.get("decoder") or spec.get("post_processor"):
+        unsupported = [k for k in ("dropout", "unk_token", "continuing_subword_prefix") if model.get(k)]
+        if model["type"] != "BPE" or unsupported or spec.get("decoder") or spec.get("post_processor"):
             raise ValueError("only plain BPE vocabularies with word ends and no decoder are supported")
         if normalizing != ["NFC", "Replace", "Lowercase"] or [s["type"] for s in splitting] != ["Split", "ByteLevel"] \
                 or splitting[0]["behavior"] != "Removed" or not splitting[0]["invert"]:
             raise ValueError("only vocabularies of lower-case words without white space are supported")
         pattern = splitting[0]["pattern"]["Regex"]
         self._split, self._split_any = regex.compile(pattern), pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
-
-    @cached_property
-    def joined_pairs(self) -> frozenset[str]:
-        """Character pairs (one character stands for one byte) that occur inside some vocabulary token."""
-        tokens = (name.removesuffix(self._suffix) for name in self._spec["vocab"])
-        return frozenset(token[i:i + 2] for token in tokens for i in range(len(token) - 1))
-
-    @cached_property
-    def inner_model(self) -> models.BPE:
-        """The same merges for fragments that do not end a word, which take no word-end suffix."""
-        merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in self._spec["merges"]]
-        return models.BPE(vocab=self._spec["vocab"], merges=merges)
+        # Character pairs (one character stands for one byte) that occur inside some vocabulary token.
+        tokens = (name.removesuffix(model.get("end_of_word_suffix") or "") for name in model["vocab"])
+        self.joined_pairs = frozenset(token[i:i + 2] for token in tokens for i in range(len(token) - 1))
+        # The same merges for fragments that do not end a word, which take no word-end suffix.
+        merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
+        self.inner_model = models.BPE(vocab=model["vocab"], merges=merges)
 
     def fragments(self, word: str) -> list[str]:
         """``word`` cut between all characters that no token holds side by side."""
@@ -91,17 +88,14 @@ class BoundaryEncoder:
         cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.joined_pairs]
         return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
 
-    def _word(self, word: str) -> tuple[bytes, str]:
+    def _word(self, word: str) -> bytes:
         if not (word.isascii() and word.isprintable()):
             [(word, _)] = self.tokenizer.pre_tokenizer.pre_tokenize_str(word)  # one character for each byte
         *inner, last = self.fragments(word)
         ids = [token.id for token in self._model.tokenize(last)]
         if inner:
             ids = [token.id for fragment in inner for token in self.inner_model.tokenize(fragment)] + ids
-        if len(ids) == 1:
-            return self._tokens[ids[0]]
-        tokens = [self._tokens[i] for i in ids]
-        return b"".join([code for code, _ in tokens]), " ".join([name for _, name in tokens])
+        return b"".join([i.to_bytes(4, "little") for i in ids])
 
     def _words(self, text: str) -> list[str]:
         """The normalized words of ``text``; printable ASCII is merely lower-cased."""
@@ -120,13 +114,14 @@ class BoundaryEncoder:
     def encode(self, text: str) -> tuple[bytes, str]:
         """The ids of ``text`` as little-endian unsigned 32-bit integers, and the text that they decode to."""
         parts = self._special_pattern.split(text) if any(s in text for s in self.specials) else [text]
-        encoded: list[tuple[bytes, str]] = []
+        encoded: list[bytes] = []
         for i, part in enumerate(parts):
             if i % 2:
-                encoded.append(self._tokens[self.specials[part]])
+                encoded.append(self.specials[part].to_bytes(4, "little"))
             else:
                 encoded += map(self.known_words.__getitem__, self._words(part))
-        return b"".join([ids for ids, _ in encoded]), " ".join([decoded for _, decoded in encoded])
+        ids = b"".join(encoded)
+        return ids, " ".join(self._names[np.frombuffer(ids, "<u4")].tolist())
 
 
 def _encoded(batches: Iterator[pa.Array], encoder: BoundaryEncoder) -> Iterator[pa.Array]:
@@ -148,8 +143,10 @@ def with_tokens(docs: DataFrame, definition: str, text: str = "text", into: str
 
     @F.arrow_udf("struct<ids:binary,decoded:string>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = BoundaryEncoder(shared.value)
         give_back_memory()
-        yield from _encoded(batches, BoundaryEncoder(shared.value))
+        yield from _encoded(batches, encoder)
+        del encoder
         give_back_memory()  # the encoder is gone, while the worker lives on
 
     return docs.withColumn(into, encode(F.col(text)))

@@ -18,7 +18,7 @@ from flightcast.llm.storage import tidied_column
 
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 # Texts are hashed in slices of about this many bytes, so that the numpy arrays stay small.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(WHITE_SPACE)] = False

@@ -1,6 +1,8 @@
 """Vector search and grouping, source mixing and token encoding against direct computations."""
 
+import gc
 import os
+import weakref
 
 import numpy as np
 import pytest
@@ -120,6 +122,19 @@ def test_encoding_round_trip(spark):
     assert all("".join(encoder.fragments(w)) == w for w in ("qzxj", "the", "ĠÃ©q"))
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
+def test_an_encoder_gives_its_memory_back_at_once():
+    encoder = bpe.BoundaryEncoder(tokenizer_definition())
+    encoder.encode("some words, kept by the encoder")
+    gone = weakref.ref(encoder)
+    gc.disable()
+    try:
+        del encoder
+        assert gone() is None
+    finally:
+        gc.enable()
+
+
 def test_mixing_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, sources array<string>, size bigint")
     assert mixing.with_copies(docs, mixing.mixture_plan(docs, {})).count() == 0
